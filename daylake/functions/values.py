@@ -111,13 +111,8 @@ def json_kind(v: Column) -> Column:
 
 
 def json_text(v: Column) -> Column:
-    """A variant value as text: strings as they are, other values as compact JSON."""
-    kind = json_kind(v)
-    return (
-        F.when(kind == "null", F.lit(None).cast("string"))
-        .when(kind == "string", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
+    """A variant value as text: strings as they are, other values as compact JSON, null as null."""
+    return F.try_variant_get(v, "$", "string")
 
 
 def json_double(v: Column) -> Column:
