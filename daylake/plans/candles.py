@@ -246,19 +246,22 @@ def _ok(*cols: str):
     return cond
 
 
-# Validation rules over a candle record, with the condition that breaks each.
-INTEGRITY_RULES = {
-    "low_above_high": _ok("low", "high") & (F.col("low") > F.col("high")),
-    "close_outside": _ok("close", "low", "high") & ((F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
-    "open_outside": _ok("open", "low", "high") & ((F.col("open") < F.col("low")) | (F.col("open") > F.col("high"))),
-    "negative_volume": F.coalesce(_ok("volumefrom") & (F.col("volumefrom") < 0), F.lit(False))
-    | F.coalesce(_ok("volumeto") & (F.col("volumeto") < 0), F.lit(False)),
-    "nan_value": F.lit(False),
-}
+def integrity_rules() -> dict:
+    """Validation rules over a candle record, with the condition that breaks each."""
+    return {
+        "low_above_high": _ok("low", "high") & (F.col("low") > F.col("high")),
+        "close_outside": _ok("close", "low", "high")
+        & ((F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
+        "open_outside": _ok("open", "low", "high")
+        & ((F.col("open") < F.col("low")) | (F.col("open") > F.col("high"))),
+        "negative_volume": F.coalesce(_ok("volumefrom") & (F.col("volumefrom") < 0), F.lit(False))
+        | F.coalesce(_ok("volumeto") & (F.col("volumeto") < 0), F.lit(False)),
+        "nan_value": F.lit(False),
+    }
 
 
 def integrity_violations_of(records: DataFrame) -> DataFrame:
-    rules = dict(INTEGRITY_RULES)
+    rules = integrity_rules()
     nan_any = None
     for c in ["close", "high", "low", "open", "volumefrom", "volumeto"]:
         x = F.coalesce(F.isnan(c), F.lit(False))
