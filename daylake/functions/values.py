@@ -93,12 +93,13 @@ def value_class(c: Column | str) -> Column:
 # --- JSON values held in a VARIANT -------------------------------------------------------
 
 
-def json_kind(v: Column) -> Column:
+def json_kind(v: Column, j: Column | None = None) -> Column:
     """JSON type of a variant value: string, number, boolean, array, object, or null.
 
-    An absent path (SQL NULL) and a JSON null both give ``null``.
+    An absent path (SQL NULL) and a JSON null both give ``null``. ``j`` may pass the value's
+    JSON text when a column already holds it, so it is rendered once.
     """
-    j = F.to_json(v)
+    j = F.to_json(v) if j is None else j
     first = F.substring(j, 1, 1)
     return (
         F.when(j.isNull() | (j == "null"), "null")
@@ -115,19 +116,19 @@ def json_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def json_double(v: Column) -> Column:
+def json_double(v: Column, j: Column | None = None) -> Column:
     """A JSON number, or numeric text (NaN and Infinity included), as a double; else null."""
-    kind = json_kind(v)
+    kind = json_kind(v, j)
     return (
         F.when(kind == "number", F.try_variant_get(v, "$", "double"))
         .when(kind == "string", number_from_text(F.try_variant_get(v, "$", "string")))
     )
 
 
-def json_long(v: Column) -> Column:
+def json_long(v: Column, j: Column | None = None) -> Column:
     """A JSON integer as is, a JSON number with a fraction truncated toward zero,
     or text holding an optionally signed integer; else null."""
-    kind = json_kind(v)
+    kind = json_kind(v, j)
     return (
         F.when(kind == "number", F.try_variant_get(v, "$", "bigint"))
         .when(kind == "string", integer_from_text(F.try_variant_get(v, "$", "string")))

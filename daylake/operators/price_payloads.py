@@ -41,28 +41,32 @@ def with_status(responses: DataFrame, payload: str = "payload") -> DataFrame:
     doc = F.try_parse_json(F.col(payload))
     df = responses.withColumn("doc", doc)
     d = F.col("doc")
+    # Type checks avoid rendering large sub-documents: an object payload starts with "{", and
+    # "$.Data.Data" only resolves when Data is an object holding that key.
+    df = df.withColumn("data_rows", F.try_variant_get(d, "$.Data.Data", "array<variant>")).withColumn(
+        "has_inner", _get(d, "$.Data.Data").isNotNull()
+    )
+    is_object = F.substring(F.ltrim(F.col(payload)), 1, 1) == "{"
     response = _get(d, "$.Response")
-    inner = _get(d, "$.Data.Data")
-    data_is_object = json_kind(_get(d, "$.Data")) == "object"
-    inner_kind = json_kind(inner)
     is_error = (json_kind(response) == "string") & (F.try_variant_get(d, "$.Response", "string") == "Error")
-    malformed = (json_kind(d) != "object") | (data_is_object & inner.isNotNull() & (inner_kind != "array"))
-    n = F.coalesce(F.size(F.try_variant_get(d, "$.Data.Data", "array<variant>")), F.lit(0))
+    n = F.coalesce(F.size("data_rows"), F.lit(0))
     status = (
         F.when(d.isNull(), FORMAT_ERROR)
-        .when(is_error, ERROR)
-        .when(malformed, FORMAT_ERROR)
-        .when((inner_kind == "array") & (n > 0), OK)
+        .when(is_object & is_error, ERROR)
+        .when(~is_object, FORMAT_ERROR)
+        .when(F.col("has_inner") & F.col("data_rows").isNull(), FORMAT_ERROR)
+        .when(n > 0, OK)
         .otherwise(EMPTY)
     )
     message_v = _get(d, "$.Message")
     message = F.when(
-        (status == ERROR) & (json_kind(message_v) == "string"), F.try_variant_get(d, "$.Message", "string")
+        (F.col("status") == ERROR) & (json_kind(message_v) == "string"), F.try_variant_get(d, "$.Message", "string")
     )
     return (
         df.withColumn("status", status)
         .withColumn("message", message)
         .withColumn("records", F.when(F.col("status") == OK, n).otherwise(0).cast("int"))
+        .drop("has_inner")
     )
 
 
@@ -81,20 +85,30 @@ def fail_on_bad(statused: DataFrame) -> DataFrame:
 
 
 def exploded_records(statused: DataFrame) -> DataFrame:
-    """One row per element of ``Data.Data`` of ok responses, with its 0-based position."""
-    ok = statused.where(F.col("status") == OK)
-    arr = F.try_variant_get(F.col("doc"), "$.Data.Data", "array<variant>")
-    return ok.select("request_id", "pair", "fetched_at", F.posexplode(arr).alias("position", "rec"))
+    """One row per element of ``Data.Data`` of ok responses, with its 0-based position.
+
+    Other responses explode to nothing inside the generator instead of being filtered out,
+    so the optimizer has no filter to push below the parse and cannot parse twice.
+    """
+    arr = F.when(F.col("status") == OK, F.col("data_rows"))
+    return statused.select("request_id", "pair", "fetched_at", F.posexplode(arr).alias("position", "rec"))
 
 
 def typed_records(exploded: DataFrame) -> DataFrame:
     """Coerce each loose record into the nine candle fields, never dropping a record."""
     r = F.col("rec")
-    time = json_long(_get(r, "$.time"))
-    cols = [time.alias("time")]
-    cols += [json_double(_get(r, f"$.{f}")).alias(f) for f in CANDLE_PRICE_FIELDS]
-    cols += [json_text(_get(r, f"$.{f}")).alias(f) for f in CANDLE_LABEL_FIELDS]
-    out = exploded.select("request_id", "pair", F.col("position").cast("int").alias("position"), *cols)
+    numeric = ["time", *CANDLE_PRICE_FIELDS]
+    # Each field's value and JSON text get their own columns, so each is rendered once.
+    parts = exploded.select(
+        "request_id",
+        "pair",
+        "position",
+        *[_get(r, f"$.{f}").alias(f"v_{f}") for f in CANDLE_FIELDS],
+    ).select("*", *[F.to_json(F.col(f"v_{f}")).alias(f"j_{f}") for f in numeric])
+    cols = [json_long(F.col("v_time"), F.col("j_time")).alias("time")]
+    cols += [json_double(F.col(f"v_{f}"), F.col(f"j_{f}")).alias(f) for f in CANDLE_PRICE_FIELDS]
+    cols += [json_text(F.col(f"v_{f}")).alias(f) for f in CANDLE_LABEL_FIELDS]
+    out = parts.select("request_id", "pair", F.col("position").cast("int").alias("position"), *cols)
     in_range = F.col("time").between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     return out.withColumn("fecha", F.when(in_range, epoch_date(F.col("time"))))
 

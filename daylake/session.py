@@ -35,3 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/daylake/{job}/{uuid.uuid4().hex}"
+
+
+def stage(spark: SparkSession, df, job: str):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Used where a result feeds several later steps (so it is computed once) or where an
+    iterative job must cut its lineage; the files survive lost executors, unlike a cache.
+    """
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
