@@ -7,7 +7,7 @@ use the segmented previous-row operator so a hot sensor is spread over many task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.functions.periods import floor_time, seconds_between, week_start
@@ -214,3 +214,108 @@ def approx_power_quantiles_of(points: DataFrame, accuracy: int = 10000) -> DataF
 def approx_power_quantiles(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return approx_power_quantiles_of(read_points(spark, root))
+
+
+def sigma_clipped_mean_of(points: DataFrame, sigmas: float = 3.0, min_readings: int = 3) -> DataFrame:
+    """Robust daily mean voltage per sensor by iterative sigma clipping.
+
+    Each pass computes the mean and population deviation of the readings still kept in a
+    (sensor, day) group and drops those farther than ``sigmas`` deviations. A group stops when
+    a pass drops nothing or when fewer than ``min_readings`` remain. The kept set is always
+    the readings inside an interval, so a pass is one aggregation of the readings joined to a
+    small table of per-group intervals; groups that have stopped leave the loop. The readings
+    are staged once so every pass re-reads files instead of re-running the whole lineage.
+    """
+    from daylake.session import stage
+
+    spark = points.sparkSession
+    r = sensor_readings(points, ["voltage"]).select("entity_id", "date", "value")
+    r = stage(spark, r, "sigma_clip_readings")
+    keys = ["entity_id", "date"]
+
+    def stats(kept: DataFrame) -> DataFrame:
+        return kept.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")
+        )
+
+    cur = stats(r).withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
+    cur = cur.withColumn("total", F.col("n")).withColumn("rounds", F.lit(0))
+    done = None
+    while True:
+        stop = (F.col("n") < min_readings) | (F.col("std") == 0) | F.col("std").isNull()
+        finished = cur.where(stop)
+        active = cur.where(~stop)
+        band_lo = F.greatest(F.col("lo"), F.col("mean") - sigmas * F.col("std"))
+        band_hi = F.least(F.col("hi"), F.col("mean") + sigmas * F.col("std"))
+        active = active.withColumn("nlo", band_lo).withColumn("nhi", band_hi)
+        active = stage(spark, active, "sigma_clip_groups")
+        inside = r.join(active.select(*keys, "nlo", "nhi"), keys).where(
+            (F.col("value") >= F.col("nlo")) & (F.col("value") <= F.col("nhi"))
+        )
+        nxt = stats(inside)
+        step = active.join(nxt.withColumnsRenamed({"n": "n2", "mean": "m2", "std": "s2"}), keys, "left")
+        removed_nothing = F.coalesce(F.col("n2"), F.lit(0)) == F.col("n")
+        converged = step.where(removed_nothing).select(*cur.columns)
+        progressed = step.where(~removed_nothing).select(
+            *keys,
+            F.coalesce(F.col("n2"), F.lit(0)).alias("n"),
+            F.col("m2").alias("mean"),
+            F.col("s2").alias("std"),
+            F.col("nlo").alias("lo"),
+            F.col("nhi").alias("hi"),
+            "total",
+            (F.col("rounds") + 1).alias("rounds"),
+        )
+        closed = finished.unionByName(converged)
+        done = closed if done is None else done.unionByName(closed)
+        done = stage(spark, done, "sigma_clip_done")
+        progressed = stage(spark, progressed, "sigma_clip_groups")
+        if progressed.limit(1).count() == 0:
+            break
+        cur = progressed
+    return done.select(
+        *keys,
+        F.col("n").alias("kept"),
+        (F.col("total") - F.col("n")).alias("removed"),
+        F.col("rounds").cast("int").alias("rounds"),
+        "mean",
+        "std",
+    )
+
+
+def sigma_clipped_voltage_mean(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return sigma_clipped_mean_of(read_points(spark, root))
+
+
+def hourly_grid_of(points: DataFrame, start: str = "2024-01-01 00:00:00", end: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Hourly mean power per sensor on a regular grid, empty hours carried forward.
+
+    The grid of a sensor runs from its first hour with readings to the last hour before
+    ``end``; it grows with hours, not with readings, so the fill window per sensor is small.
+    """
+    r = sensor_readings(points, ["power"])
+    r = r.where((F.col("timestamp") >= F.lit(start).cast("timestamp")) & (F.col("timestamp") < F.lit(end).cast("timestamp")))
+    hourly = r.groupBy("entity_id", floor_time(F.col("timestamp"), 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean")
+    )
+    last_hour = F.lit(end).cast("timestamp") - F.expr("INTERVAL 1 HOUR")
+    first = hourly.groupBy("entity_id").agg(F.min("hour_start").alias("first"))
+    grid = first.select(
+        "entity_id", F.explode(F.sequence("first", last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    )
+    g = grid.join(hourly, ["entity_id", "hour_start"], "left")
+    w = Window.partitionBy("entity_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.last("mean", ignorenulls=True).over(w)
+    return g.select(
+        "entity_id",
+        "hour_start",
+        F.coalesce(F.col("readings"), F.lit(0)).alias("readings"),
+        F.when(F.col("readings") > 0, F.col("mean")).otherwise(filled).alias("value"),
+        (F.coalesce(F.col("readings"), F.lit(0)) == 0).alias("filled"),
+    )
+
+
+def hourly_grid_fill(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return hourly_grid_of(read_points(spark, root))

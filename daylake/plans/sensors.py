@@ -183,3 +183,19 @@ def top_entities_daily_of(points: DataFrame, k: int = 5) -> DataFrame:
 
 def top_entities_daily(spark: SparkSession, root: str) -> DataFrame:
     return top_entities_daily_of(read_points(spark, root))
+
+
+def reading_sample_of(points: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """An independent Bernoulli sample of usable electrical readings (repeats included).
+
+    Every candidate row is kept with probability ``fraction`` by a per-row draw; the seed makes
+    the sample repeatable for the same input files. Rows come out unchanged.
+    """
+    from daylake.operators.readings import ELECTRICAL_CLASSES
+
+    cand = points.where(F.col("device_class_str").isin(*ELECTRICAL_CLASSES) & finite_number_from_text("value").isNotNull())
+    return cand.where(F.rand(seed) < fraction).select(*points.columns)
+
+
+def reading_sample_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return reading_sample_of(read_points(spark, root))
