@@ -7,7 +7,8 @@ import os
 import pytest
 from compare import duck, same_rows
 
-from daylake.plans import candles, electricity, meters, sensors
+from daylake.plans import candles, electricity, meters, sensors, series
+from daylake.streaming import jobs
 from daylake.plans.sql import reference_sql
 
 REPORTS = {
@@ -47,6 +48,22 @@ REPORTS = {
     "candle_revisions": candles.candle_revisions,
     "candle_max_drawdown": candles.candle_max_drawdown,
     "pair_return_correlation": candles.pair_return_correlation,
+    "series_points_long": series.series_points_long,
+    "series_field_inventory": series.series_field_inventory,
+    "series_time_audit": series.series_time_audit,
+    "series_bronze_known_fields": series.series_bronze_known_fields,
+    "series_late_points": series.series_late_points,
+    "series_bronze_replay": series.series_bronze_replay,
+}
+
+# Streaming jobs whose final table equals a batch report.
+STREAMS = {
+    "stream_series_bronze": (jobs.stream_series_bronze, "series_bronze_known_fields"),
+    "stream_candle_upsert": (jobs.stream_candle_upsert, "candle_silver_load"),
+    "stream_power_windows": (jobs.stream_power_windows, "power_15min_average"),
+    "stream_entity_latest": (jobs.stream_entity_latest, "latest_reading"),
+    "stream_point_dedupe": (jobs.stream_point_dedupe, "distinct_points"),
+    "stream_response_quarantine": (jobs.stream_response_quarantine, "quarantined_responses"),
 }
 
 
@@ -69,6 +86,16 @@ def test_report_matches_reference_sql(spark, data_dir, name):
         assert problem is None, f"{name} at {root}: {problem}"
 
 
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_matches_reference_sql(spark, data_dir, name):
+    job, sql = STREAMS[name]
+    root = os.path.join(data_dir, "sf0.001")
+    actual = job(spark, root).toPandas()
+    expected = duck(root).sql(reference_sql(sql)).df()
+    problem = same_rows(actual, expected)
+    assert problem is None, f"{name}: {problem}"
+
+
 def test_approx_distinct_entities_within_five_percent(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     actual = sensors.approx_distinct_entities_daily(spark, root).toPandas().set_index("date")
