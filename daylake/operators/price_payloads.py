@@ -23,8 +23,14 @@ MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS = -62135596800, 253402300799
 
 
 def once_per_request(landed: DataFrame) -> DataFrame:
-    """Landed rows with the same request id are copies; keep one."""
-    return landed.dropDuplicates(["request_id"])
+    """Landed rows with the same request id are copies; keep one.
+
+    The de-duplication shuffles on the request id into the session's shuffle partition count
+    and parsing runs after it. An explicit count keeps adaptive execution from merging the
+    partitions of a small but parse-heavy landing into one task.
+    """
+    n = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return landed.repartition(n, "request_id").dropDuplicates(["request_id"])
 
 
 def _get(v: Column, path: str) -> Column:

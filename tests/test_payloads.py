@@ -111,3 +111,10 @@ def test_rejected_responses_yield_no_rows(spark):
     both = {"series": [{"columns": ["_time", "timestamp", "value"], "values": [["2024-01-01T00:00:00Z", "x", 1]]}]}
     none = {"series": [{"columns": ["value"], "values": [[1]]}]}
     assert known_field_rows(_series(spark, [both, none, {}, {"series": []}])).count() == 0
+
+
+def test_strict_time_fails_on_bad_text(spark):
+    p = {"series": [{"columns": ["time", "value"], "values": [["2024-01-01T00:00:00Z", 1], ["sin-hora", 2]]}]}
+    assert known_field_rows(_series(spark, [p])).count() == 1
+    with pytest.raises(Exception, match="sin-hora"):
+        known_field_rows(_series(spark, [p]), strict=True).collect()
