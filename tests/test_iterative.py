@@ -75,3 +75,20 @@ def test_sample_is_about_one_percent_per_class(spark, data_dir):
         assert abs(row["count"] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
     again = sensors.reading_sample_by_class(spark, root).count()
     assert again == int(sample["count"].sum())
+
+
+def test_power_quantiles_within_rank_tolerance(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    got = meters.approx_power_quantiles(spark, root).toPandas().set_index(["entity_id", "date"])
+    r = sensor_readings(read_points(spark, root), ["power"]).toPandas()
+    groups = r.groupby(["entity_id", "date"])
+    assert len(got) == groups.ngroups
+    for key, g in groups:
+        vals = np.sort(g["value"].to_numpy())
+        n = len(vals)
+        row = got.loc[key]
+        assert row.readings == n
+        for q, col in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
+            want_rank = math.ceil(q * n)
+            ranks = np.nonzero(vals == row[col])[0] + 1
+            assert len(ranks) and np.min(np.abs(ranks - want_rank)) <= 0.01 * n + 1e-9, (key, col)
