@@ -119,9 +119,15 @@ def typed_records(exploded: DataFrame) -> DataFrame:
     return out.withColumn("fecha", F.when(in_range, epoch_date(F.col("time"))))
 
 
-def candle_records_of(landed: DataFrame) -> DataFrame:
-    """Typed candle rows of every ok response, one per record, with request id and position."""
-    return typed_records(exploded_records(with_status(once_per_request(landed))))
+def candle_records_of(landed: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed candle rows of every ok response, one per record, with request id and position.
+
+    With ``strict`` the job fails on the first error or malformed response instead.
+    """
+    statused = with_status(once_per_request(landed))
+    if strict:
+        statused = fail_on_bad(statused)
+    return typed_records(exploded_records(statused))
 
 
 def extra_keys_of(landed: DataFrame) -> DataFrame:

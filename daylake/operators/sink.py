@@ -17,13 +17,18 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def cluster_for_write(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cluster_for_write(df: DataFrame, keys: Sequence[str], many_small: bool = False) -> DataFrame:
     """Bring each partition's rows together before writing, so each gets few files.
 
-    A rebalance (rather than a plain hash repartition) lets adaptive execution split a very
-    large partition over several tasks and merge small ones, so a hot day does not become a
-    single straggling task.
+    By default a rebalance lets adaptive execution split a very large partition (a hot day)
+    over several tasks and merge small ones. When a table has many small partitions (one
+    candle per pair and day), merging by bytes would leave one task opening thousands of
+    files; ``many_small`` hashes the keys into the session's shuffle partition count instead,
+    so the files are written by that many tasks in parallel, still one file per partition.
     """
+    if many_small:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, *keys)
     return df.hint("rebalance", *keys)
 
 
@@ -32,18 +37,20 @@ def replace_partitions(
     path: str,
     keys: Sequence[str] | str,
     cluster: bool = True,
+    many_small: bool = False,
 ) -> int:
     """Replace exactly the partitions present in ``df`` under ``path``; leave all others.
 
     Rows with a null key are dropped. An empty batch changes nothing. Rerunning the same batch
     gives the same table. Files are staged and committed by Spark's dynamic partition
     overwrite, so a failed task leaves the stored partitions as they were. Returns the number
-    of rows written, counted during the write (no separate pass over the data).
+    of rows written, counted during the write (no separate pass over the data). For
+    ``many_small`` see ``cluster_for_write``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     batch = drop_null_keys(df, keys)
     if cluster:
-        batch = cluster_for_write(batch, keys)
+        batch = cluster_for_write(batch, keys, many_small)
     seen = Observation("written")
     batch = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
     (

@@ -105,16 +105,24 @@ def failed_responses(landed: DataFrame) -> DataFrame:
     return s.where(F.col("status").isin(ERROR, FORMAT_ERROR)).select("request_id", "pair", "status", "message")
 
 
-def load_candle_bronze(landed: DataFrame, bronze_path: str) -> CandleLoad:
-    """Replace the (pair, day) partitions of stored candle bronze touched by a landed batch."""
-    records = batch_candles(candle_records_of(landed))
-    rows = replace_partitions(records.select(*BRONZE_SCHEMA.fieldNames()), bronze_path, ["pair", "fecha"])
+def load_candle_bronze(landed: DataFrame, bronze_path: str, strict: bool = False) -> CandleLoad:
+    """Replace the (pair, day) partitions of stored candle bronze touched by a landed batch.
+
+    Failed responses add nothing and are returned in ``failed``; with ``strict`` the first one
+    fails the job before anything is written.
+    """
+    records = batch_candles(candle_records_of(landed, strict))
+    rows = replace_partitions(
+        records.select(*BRONZE_SCHEMA.fieldNames()), bronze_path, ["pair", "fecha"], many_small=True
+    )
     return CandleLoad(rows, failed_responses(landed))
 
 
-def load_candle_silver(landed: DataFrame, silver_path: str) -> CandleLoad:
+def load_candle_silver(landed: DataFrame, silver_path: str, strict: bool = False) -> CandleLoad:
     """Replace the silver (pair, day) partitions built from the same landed batch."""
-    rows = replace_partitions(silver_candles(candle_records_of(landed)), silver_path, ["pair", "fecha"])
+    rows = replace_partitions(
+        silver_candles(candle_records_of(landed, strict)), silver_path, ["pair", "fecha"], many_small=True
+    )
     return CandleLoad(rows, failed_responses(landed))
 
 
@@ -123,7 +131,7 @@ def candle_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     store = run_dir(spark, "candle_bronze")
     history = read_table(spark, root, "candle_history").select(*BRONZE_SCHEMA.fieldNames())
-    replace_partitions(history, store, ["pair", "fecha"])
+    replace_partitions(history, store, ["pair", "fecha"], many_small=True)
     load_candle_bronze(read_table(spark, root, "price_responses"), store)
     return read_stored(spark, store, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
 

@@ -99,3 +99,22 @@ def test_silver_load_period_and_classes(spark, scratch):
     bad.write.partitionBy("date").parquet(bad_root)
     with pytest.raises(Exception):
         load_electricity_silver(spark, [bad_root], strict_out, start="2024-01-10", end="2024-01-10", strict=True)
+
+
+def test_strict_candle_load_writes_nothing_on_error(spark, scratch):
+    import json
+
+    from daylake.plans.candles import load_candle_bronze
+
+    ok = {"Data": {"Data": [{"time": 1704067200, "close": 1.0}]}}
+    bad = {"Response": "Error", "Message": "rate limit"}  # made-up API error for the test
+    landed = spark.createDataFrame(
+        [(1, "A-USD", datetime(2024, 1, 2), json.dumps(ok)), (2, "A-USD", datetime(2024, 1, 2), json.dumps(bad))],
+        "request_id bigint, pair string, fetched_at timestamp, payload string",
+    )
+    path = os.path.join(scratch, "bronze")
+    with pytest.raises(Exception, match="rate limit"):
+        load_candle_bronze(landed, path, strict=True)
+    assert not os.path.exists(os.path.join(path, "pair=A-USD"))
+    load = load_candle_bronze(landed, path)
+    assert load.rows == 1 and [r.request_id for r in load.failed.collect()] == [2]
