@@ -20,13 +20,14 @@ from daylake.operators.price_payloads import ERROR, FORMAT_ERROR, with_status, c
 from daylake.operators.readings import sensor_readings
 from daylake.operators.series_payloads import KNOWN_FIELDS, known_field_rows, with_time_choice
 from daylake.operators.sink import replace_partitions
-from daylake.session import run_dir, stage
+from daylake.session import run_dir, stage, use_utc
 from daylake.sources.stored import path_exists
 from daylake.sources.tables import POINT_SCHEMA
 
 
 def landing_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Files named ``<name>.parquet`` landing in ``root``, read as a stream."""
+    use_utc(spark)
     pattern = f"{name}*.parquet"
     if name == "bronze_points":
         schema = POINT_SCHEMA
