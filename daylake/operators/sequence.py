@@ -2,7 +2,8 @@
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to a single task;
 one sensor holding a third of all readings would then be one task. Here each series is cut
-into time segments (for example hours). ``lag`` runs inside each (key, segment) window, and
+into time segments, sized per key from its reading rate so a busy sensor gets short ones.
+``lag`` runs inside each (key, segment) window, and
 the first row of a segment takes its predecessor from the last row of the nearest earlier
 non-empty segment, found on a small per-segment summary. The result equals a per-key lag.
 """
@@ -18,28 +19,65 @@ from daylake.functions.periods import floor_time
 
 
 def time_segment(ts: str | Column, seconds: int) -> Column:
+    """Fixed-length segments: the start of the ``seconds``-long bucket holding ``ts``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return floor_time(ts, seconds)
 
 
+def with_adaptive_segment(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    target_rows: int = 1_000_000,
+    min_seconds: int = 1,
+    max_seconds: int = 86_400,
+    name: str = "__segment",
+) -> DataFrame:
+    """Add a segment column whose length is chosen per key from that key's row rate.
+
+    A key with ``n`` rows over a span of ``s`` seconds gets segments of about
+    ``s * target_rows / n`` seconds (clamped), so a busy sensor is cut finely and a quiet one
+    coarsely, and no segment is expected to hold much more than ``target_rows`` rows. The
+    per-key rates come from one partial aggregation; the resulting table has a row per key.
+    """
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"),
+        ((F.unix_micros(F.max(ts)) - F.unix_micros(F.min(ts))) / 1_000_000.0).alias("__span"),
+    )
+    seconds = F.least(
+        F.lit(max_seconds),
+        F.greatest(F.lit(min_seconds), F.floor(F.col("__span") * target_rows / F.col("__n")).cast("long")),
+    )
+    stats = stats.select(*keys, seconds.alias("__seconds"))
+    j = df.join(stats, list(keys))
+    micros = F.unix_micros(F.col(ts))
+    step = F.col("__seconds") * F.lit(1_000_000)
+    return j.withColumn(name, micros - F.pmod(micros, step)).drop("__seconds")
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    segment: Column,
+    segment: Column | None = None,
     prefix: str = "prev_",
+    target_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each column in ``carry``: its value on the previous row.
 
     Rows are ordered by ``order`` within ``keys``; ``segment`` must be non-decreasing in that
-    order (a time bucket of the first order column). Order columns should make rows unique
-    within a key, or ties are broken arbitrarily, as with ``lag``. The first row of a key gets
-    nulls.
+    order (a time bucket of the first order column). Without ``segment``, each key gets
+    segments sized from its own row rate (``with_adaptive_segment`` on the first order
+    column, about ``target_rows`` rows each). Order columns should make rows unique within a
+    key, or ties are broken arbitrarily, as with ``lag``. The first row of a key gets nulls.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     seg = "__segment"
-    base = df.withColumn(seg, segment)
+    if segment is None:
+        base = with_adaptive_segment(df, keys, order[0], target_rows, name=seg)
+    else:
+        base = df.withColumn(seg, segment)
     in_seg = Window.partitionBy(*keys, seg).orderBy(*order)
     lagged = base.withColumn("__pos", F.row_number().over(in_seg))
     for c in carry:

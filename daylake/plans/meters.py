@@ -16,7 +16,6 @@ from daylake.operators.sequence import time_segment, with_previous
 from daylake.session import use_utc
 from daylake.sources.tables import read_points
 
-SEGMENT_SECONDS = 3600
 # The nominal 230 V supply and its +/-10% tolerance band.
 VOLTAGE_LOW, VOLTAGE_HIGH = 207.0, 253.0
 
@@ -36,12 +35,15 @@ def electricity_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return electricity_daily_summary_of(read_points(spark, root))
 
 
-def counter_steps(points: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Energy counter readings, each with the previous reading of the same meter."""
+def counter_steps(points: DataFrame, segment_seconds: int | None = None) -> DataFrame:
+    """Energy counter readings, each with the previous reading of the same meter.
+
+    Each meter's series is cut into segments sized from its own reading rate, unless a fixed
+    ``segment_seconds`` is given.
+    """
     r = sensor_readings(points, ["energy"]).drop("device_class_str")
-    return with_previous(
-        r, ["entity_id"], ["timestamp", "value"], ["timestamp", "value"], time_segment("timestamp", segment_seconds)
-    )
+    seg = time_segment("timestamp", segment_seconds) if segment_seconds else None
+    return with_previous(r, ["entity_id"], ["timestamp", "value"], ["timestamp", "value"], seg)
 
 
 def energy_daily_consumption_of(points: DataFrame) -> DataFrame:
@@ -176,9 +178,7 @@ def power_energy_integral_of(points: DataFrame, max_step_hours: float = 1.0) ->
     most ``max_step_hours`` apart; longer silences are not bridged.
     """
     r = sensor_readings(points, ["power"]).drop("device_class_str")
-    s = with_previous(
-        r, ["entity_id"], ["timestamp", "value"], ["timestamp", "value"], time_segment("timestamp", SEGMENT_SECONDS)
-    )
+    s = with_previous(r, ["entity_id"], ["timestamp", "value"], ["timestamp", "value"])
     hours = seconds_between(F.col("timestamp"), F.col("prev_timestamp")) / 3600.0
     adds = (
         F.col("prev_timestamp").isNotNull()

@@ -17,10 +17,6 @@ from daylake.operators.sequence import time_segment, with_previous
 from daylake.session import use_utc
 from daylake.sources.tables import read_points
 
-# Segment length used to cut a sensor's series for ordered scans.
-SEGMENT_SECONDS = 3600
-
-
 def value_quality_profile_of(points: DataFrame) -> DataFrame:
     """How each (class, measurement) group's values parse: counts per value class."""
     k = value_class("value")
@@ -39,12 +35,11 @@ def value_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return value_quality_profile_of(read_points(spark, root))
 
 
-def sensor_gaps_of(points: DataFrame, min_gap_seconds: float = 6 * 3600, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def sensor_gaps_of(points: DataFrame, min_gap_seconds: float = 6 * 3600, segment_seconds: int | None = None) -> DataFrame:
     """Outages: consecutive distinct reading instants of a sensor more than ``min_gap`` apart."""
     instants = points.where(F.col("entity_id").isNotNull()).select("entity_id", "timestamp").distinct()
-    seq = with_previous(
-        instants, ["entity_id"], ["timestamp"], ["timestamp"], time_segment("timestamp", segment_seconds)
-    )
+    seg = time_segment("timestamp", segment_seconds) if segment_seconds else None
+    seq = with_previous(instants, ["entity_id"], ["timestamp"], ["timestamp"], seg)
     gap = seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
     return seq.where(gap > min_gap_seconds).select(
         "entity_id",

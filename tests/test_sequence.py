@@ -25,3 +25,19 @@ def test_with_previous_equals_lag(spark):
     w = Window.partitionBy("k").orderBy("ts", "v")
     want = df.select("k", "ts", "v", F.lag("ts").over(w).alias("prev_ts"), F.lag("v").over(w).alias("prev_v"))
     assert sorted(got.select("k", "ts", "v", "prev_ts", "prev_v").collect()) == sorted(want.collect())
+
+
+def test_adaptive_segments_equal_lag(spark):
+    rng = random.Random(11)
+    start = datetime(2024, 1, 1)
+    rows = []
+    for key, n, step in [("busy", 3000, 1), ("quiet", 40, 600), ("one", 1, 1)]:
+        t = start
+        for i in range(n):
+            t += timedelta(seconds=rng.randint(1, step * 3))
+            rows.append((key, t, float(rng.randint(0, 5))))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double").dropDuplicates(["k", "ts", "v"])
+    got = with_previous(df, ["k"], ["ts", "v"], ["ts", "v"], target_rows=50)
+    w = Window.partitionBy("k").orderBy("ts", "v")
+    want = df.select("k", "ts", "v", F.lag("ts").over(w).alias("prev_ts"), F.lag("v").over(w).alias("prev_v"))
+    assert sorted(got.select("k", "ts", "v", "prev_ts", "prev_v").collect()) == sorted(want.collect())
