@@ -396,3 +396,28 @@ def return_correlation_of(silver: DataFrame, min_days: int = 30, block_size: int
 
 def pair_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     return return_correlation_of(_silver(spark, root))
+
+
+def history_reconciliation_of(history: DataFrame, landed: DataFrame) -> DataFrame:
+    """Days held both in stored candles and in a landed batch, with how far their closes differ.
+
+    The batch side is the silver winner per (pair, day); the stored side may hold a partial
+    and a final candle for a day, so its close range is compared. Both sides are aggregated to
+    one row per (pair, day) before the join.
+    """
+    stored = history.where(F.col("fecha").isNotNull()).groupBy("pair", "fecha").agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.min("close").alias("stored_min_close"),
+        F.max("close").alias("stored_max_close"),
+    )
+    batch = silver_candles(candle_records_of(landed)).select("pair", "fecha", F.col("precio_cierre").alias("landed_close"))
+    j = stored.join(batch, ["pair", "fecha"])
+    diff = F.greatest(
+        F.abs(F.col("landed_close") - F.col("stored_min_close")), F.abs(F.col("landed_close") - F.col("stored_max_close"))
+    )
+    return j.select("pair", "fecha", "stored_rows", "stored_min_close", "stored_max_close", "landed_close", diff.alias("max_abs_diff"))
+
+
+def candle_history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return history_reconciliation_of(read_table(spark, root, "candle_history"), read_table(spark, root, "price_responses"))

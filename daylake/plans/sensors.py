@@ -194,3 +194,28 @@ def reading_sample_of(points: DataFrame, fraction: float = 0.01, seed: int = 17)
 
 def reading_sample_by_class(spark: SparkSession, root: str) -> DataFrame:
     return reading_sample_of(read_points(spark, root))
+
+
+def sensor_daily_coverage_of(points: DataFrame) -> DataFrame:
+    """How much of each UTC day a sensor covered: hours with any row and with a usable value.
+
+    Rows are first reduced to one per (sensor, day, hour) with partial aggregation, so the
+    per-day step sees at most 24 rows per sensor.
+    """
+    usable = finite_number_from_text("value").isNotNull()
+    hourly = (
+        points.where(F.col("entity_id").isNotNull())
+        .groupBy("entity_id", "date", F.hour("timestamp").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(usable).alias("usable"))
+    )
+    return hourly.groupBy("entity_id", "date").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).cast("int").alias("hours_with_rows"),
+        F.count_if("usable").cast("int").alias("hours_with_values"),
+        (F.count_if("usable") / 24.0).alias("coverage"),
+    )
+
+
+def sensor_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return sensor_daily_coverage_of(read_points(spark, root))

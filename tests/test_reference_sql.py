@@ -25,6 +25,7 @@ REPORTS = {
     "unavailable_share_daily": sensors.unavailable_share_daily,
     "entity_directory": sensors.entity_directory,
     "top_entities_daily": sensors.top_entities_daily,
+    "sensor_daily_coverage": sensors.sensor_daily_coverage,
     "electricity_daily_summary": meters.electricity_daily_summary,
     "energy_daily_consumption": meters.energy_daily_consumption,
     "weekly_energy_report": meters.weekly_energy_report,
@@ -49,6 +50,7 @@ REPORTS = {
     "candle_revisions": candles.candle_revisions,
     "candle_max_drawdown": candles.candle_max_drawdown,
     "pair_return_correlation": candles.pair_return_correlation,
+    "candle_history_reconciliation": candles.candle_history_reconciliation,
     "series_points_long": series.series_points_long,
     "series_field_inventory": series.series_field_inventory,
     "series_time_audit": series.series_time_audit,
