@@ -25,10 +25,13 @@ def cluster_for_write(df: DataFrame, keys: Sequence[str], many_small: bool = Fal
     candle per pair and day), merging by bytes would leave one task opening thousands of
     files; ``many_small`` hashes the keys into the session's shuffle partition count instead,
     so the files are written by that many tasks in parallel, still one file per partition.
+    The hash is taken of an expression over the keys, so the exchange is kept even when the
+    input is already partitioned by them (an upstream aggregation whose shuffle adaptive
+    execution would otherwise merge into a single writing task).
     """
     if many_small:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(n, *keys)
+        return df.repartition(n, F.xxhash64(*keys))
     return df.hint("rebalance", *keys)
 
 
