@@ -74,6 +74,7 @@ def test_drifted_read_keeps_every_row(spark, scratch):
 
 def test_unreadable_file_fails_unless_skipped(spark, scratch):
     root = _bronze_files(spark, scratch)
+    # a made-up unreadable file, as a broken upload would leave behind
     with open(os.path.join(root, "date=2024-01-10", "junk.parquet"), "w") as f:
         f.write("this is not parquet")
     with pytest.raises(IOError, match="junk.parquet"):
