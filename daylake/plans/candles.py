@@ -25,10 +25,8 @@ from pyspark.sql.types import (
 
 from daylake.functions.periods import week_start
 from daylake.operators.price_payloads import (
-    CANDLE_FIELDS,
     ERROR,
     FORMAT_ERROR,
-    OK,
     candle_records_of,
     extra_keys_of,
     once_per_request,
