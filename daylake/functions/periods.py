@@ -41,6 +41,7 @@ def lookback_micros(text: Column) -> Column:
 
 
 def utc_now() -> datetime:
+    """The current instant in UTC."""
     return datetime.now(timezone.utc)
 
 

@@ -62,11 +62,13 @@ def price_response_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candle_records(spark: SparkSession, root: str) -> DataFrame:
+    """Typed candle records of every good landed price response, one per record."""
     use_utc(spark)
     return candle_records_of(read_table(spark, root, "price_responses"))
 
 
 def price_extra_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Record keys outside the candle fields, to watch the market API for schema drift."""
     return extra_keys_of(read_table(spark, root, "price_responses"))
 
 
@@ -99,6 +101,7 @@ class CandleLoad:
 
 
 def failed_responses(landed: DataFrame) -> DataFrame:
+    """Landed responses that are API errors or malformed, with their messages."""
     s = with_status(once_per_request(landed))
     return s.where(F.col("status").isin(ERROR, FORMAT_ERROR)).select("request_id", "pair", "status", "message")
 
@@ -135,6 +138,7 @@ def candle_bronze_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candle_silver_load(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned daily candles from the landed batch, written by (pair, day) and read back."""
     use_utc(spark)
     store = run_dir(spark, "candle_silver")
     load_candle_silver(read_table(spark, root, "price_responses"), store)
@@ -181,10 +185,12 @@ def daily_returns_of(silver: DataFrame) -> DataFrame:
 
 
 def candle_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day close returns per pair from the cleaned daily candles."""
     return daily_returns_of(_silver(spark, root))
 
 
 def moving_average_of(silver: DataFrame, days: int = 7) -> DataFrame:
+    """Mean close over the last ``days`` calendar days per pair; missing days are skipped."""
     closes = silver.where(F.col("precio_cierre").isNotNull())
     w = Window.partitionBy("pair").orderBy(_day_number()).rangeBetween(-(days - 1), 0)
     return closes.select(
@@ -196,10 +202,12 @@ def moving_average_of(silver: DataFrame, days: int = 7) -> DataFrame:
 
 
 def candle_moving_average_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day moving average of the daily close per pair."""
     return moving_average_of(_silver(spark, root), 7)
 
 
 def volatility_of(silver: DataFrame, days: int = 30, min_returns: int = 20) -> DataFrame:
+    """Sample deviation of daily returns over ``days`` calendar days, where enough returns exist."""
     r = daily_returns_of(silver)
     w = Window.partitionBy("pair").orderBy(_day_number()).rangeBetween(-(days - 1), 0)
     out = r.select(
@@ -212,10 +220,12 @@ def volatility_of(silver: DataFrame, days: int = 30, min_returns: int = 20) -> D
 
 
 def candle_volatility_30d(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling 30-day volatility of daily returns per pair."""
     return volatility_of(_silver(spark, root))
 
 
 def weekly_summary_of(silver: DataFrame) -> DataFrame:
+    """Monday-to-Sunday candles per pair: first and last close, high, low, volume."""
     has_close = F.col("precio_cierre").isNotNull()
     return silver.groupBy("pair", week_start(F.col("fecha")).alias("week_start")).agg(
         F.count(F.lit(1)).cast("int").alias("days"),
@@ -228,6 +238,7 @@ def weekly_summary_of(silver: DataFrame) -> DataFrame:
 
 
 def candle_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly candles per pair from the cleaned daily candles."""
     return weekly_summary_of(_silver(spark, root))
 
 
@@ -241,6 +252,7 @@ def missing_days_of(silver: DataFrame) -> DataFrame:
 
 
 def candle_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days without a candle inside each pair's landed range."""
     return missing_days_of(_silver(spark, root))
 
 
@@ -267,6 +279,7 @@ def integrity_rules() -> dict:
 
 
 def integrity_violations_of(records: DataFrame) -> DataFrame:
+    """One row per candle record and broken price or volume rule."""
     rules = integrity_rules()
     nan_any = None
     for c in ["close", "high", "low", "open", "volumefrom", "volumeto"]:
@@ -282,6 +295,7 @@ def integrity_violations_of(records: DataFrame) -> DataFrame:
 
 
 def candle_integrity_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Candle records that break a price relation, have a negative volume or hold NaN."""
     use_utc(spark)
     return integrity_violations_of(candle_records_of(read_table(spark, root, "price_responses")))
 
@@ -303,6 +317,7 @@ def revisions_of(records: DataFrame) -> DataFrame:
 
 
 def candle_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose close the market API reported with different values."""
     use_utc(spark)
     return revisions_of(candle_records_of(read_table(spark, root, "price_responses")))
 
@@ -332,6 +347,7 @@ def max_drawdown_of(silver: DataFrame) -> DataFrame:
 
 
 def candle_max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Largest peak-to-trough fall of the daily close per pair."""
     return max_drawdown_of(_silver(spark, root))
 
 
@@ -393,6 +409,7 @@ def return_correlation_of(silver: DataFrame, min_days: int = 30, block_size: int
 
 
 def pair_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily returns for every two pairs over their common days."""
     return return_correlation_of(_silver(spark, root))
 
 
@@ -417,5 +434,6 @@ def history_reconciliation_of(history: DataFrame, landed: DataFrame) -> DataFram
 
 
 def candle_history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored candle days that the landed batch also holds, with their close differences."""
     use_utc(spark)
     return history_reconciliation_of(read_table(spark, root, "candle_history"), read_table(spark, root, "price_responses"))

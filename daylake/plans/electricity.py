@@ -98,11 +98,13 @@ def partition_inventory_of(spark: SparkSession, roots: Sequence[str]) -> DataFra
 
 
 def partition_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per day of stored bronze, split by stored value layout."""
     roots = [table_path(root, "bronze_points"), table_path(root, "legacy_points")]
     return partition_inventory_of(spark, roots)
 
 
 def lookback_rows(points: DataFrame, lookback: str, now: datetime | str) -> DataFrame:
+    """Readings newer than ``lookback`` before ``now``, in stored column order."""
     return within_lookback(points, lookback, now).select(*POINT_COLUMNS)
 
 

@@ -21,6 +21,7 @@ VOLTAGE_LOW, VOLTAGE_HIGH = 207.0, 253.0
 
 
 def electricity_daily_summary_of(points: DataFrame) -> DataFrame:
+    """Count, minimum, maximum and mean of electrical readings per sensor, class and day."""
     r = sensor_readings(points, ELECTRICAL_CLASSES)
     return r.groupBy("entity_id", "device_class_str", "date").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -31,6 +32,7 @@ def electricity_daily_summary_of(points: DataFrame) -> DataFrame:
 
 
 def electricity_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily summary of each electrical sensor's numeric readings."""
     use_utc(spark)
     return electricity_daily_summary_of(read_points(spark, root))
 
@@ -61,11 +63,13 @@ def energy_daily_consumption_of(points: DataFrame) -> DataFrame:
 
 
 def energy_daily_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Daily energy used per meter from its cumulative counter."""
     use_utc(spark)
     return energy_daily_consumption_of(read_points(spark, root))
 
 
 def weekly_energy_report_of(points: DataFrame) -> DataFrame:
+    """Monday-to-Sunday energy use per meter, summed from its daily use."""
     daily = energy_daily_consumption_of(points)
     return daily.groupBy("entity_id", week_start(F.col("date")).alias("week_start")).agg(
         F.count(F.lit(1)).cast("int").alias("days"),
@@ -76,11 +80,13 @@ def weekly_energy_report_of(points: DataFrame) -> DataFrame:
 
 
 def weekly_energy_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly energy use per meter."""
     use_utc(spark)
     return weekly_energy_report_of(read_points(spark, root))
 
 
 def counter_resets_of(points: DataFrame) -> DataFrame:
+    """Every reading of a cumulative counter below the reading before it."""
     s = counter_steps(points)
     return s.where(F.col("value") < F.col("prev_value")).select(
         "entity_id",
@@ -92,6 +98,7 @@ def counter_resets_of(points: DataFrame) -> DataFrame:
 
 
 def counter_resets(spark: SparkSession, root: str) -> DataFrame:
+    """Drops of cumulative energy counters (restarts or replaced meters)."""
     use_utc(spark)
     return counter_resets_of(read_points(spark, root))
 
@@ -109,6 +116,7 @@ def power_windows(points: DataFrame, minutes: int = 15) -> DataFrame:
 
 
 def power_15min_average(spark: SparkSession, root: str) -> DataFrame:
+    """15-minute power averages per sensor."""
     use_utc(spark)
     return power_windows(read_points(spark, root), 15)
 
@@ -133,6 +141,7 @@ def peak_power_daily_of(points: DataFrame) -> DataFrame:
 
 
 def peak_power_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The 15-minute window of highest mean power per sensor and day."""
     use_utc(spark)
     return peak_power_daily_of(read_points(spark, root))
 
@@ -151,11 +160,13 @@ def hourly_load_profile_of(points: DataFrame) -> DataFrame:
 
 
 def hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean power per UTC hour of day per sensor."""
     use_utc(spark)
     return hourly_load_profile_of(read_points(spark, root))
 
 
 def voltage_excursions_of(points: DataFrame, low: float = VOLTAGE_LOW, high: float = VOLTAGE_HIGH) -> DataFrame:
+    """Readings outside the ``low``..``high`` band per sensor and day, with the day's extremes."""
     r = sensor_readings(points, ["voltage"])
     return r.groupBy("entity_id", "date").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -167,6 +178,7 @@ def voltage_excursions_of(points: DataFrame, low: float = VOLTAGE_LOW, high: flo
 
 
 def voltage_excursions(spark: SparkSession, root: str) -> DataFrame:
+    """Voltage readings outside 230 V +/- 10% per sensor and day."""
     use_utc(spark)
     return voltage_excursions_of(read_points(spark, root))
 
@@ -193,6 +205,7 @@ def power_energy_integral_of(points: DataFrame, max_step_hours: float = 1.0) ->
 
 
 def power_energy_integral(spark: SparkSession, root: str) -> DataFrame:
+    """Daily watt-hours per power sensor integrated from its power readings."""
     use_utc(spark)
     return power_energy_integral_of(read_points(spark, root))
 
@@ -212,6 +225,7 @@ def approx_power_quantiles_of(points: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def approx_power_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of power per sensor and day."""
     use_utc(spark)
     return approx_power_quantiles_of(read_points(spark, root))
 
@@ -284,6 +298,7 @@ def sigma_clipped_mean_of(points: DataFrame, sigmas: float = 3.0, min_readings:
 
 
 def sigma_clipped_voltage_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Sigma-clipped daily mean voltage per sensor."""
     use_utc(spark)
     return sigma_clipped_mean_of(read_points(spark, root))
 
@@ -317,5 +332,6 @@ def hourly_grid_of(points: DataFrame, start: str = "2024-01-01 00:00:00", end: s
 
 
 def hourly_grid_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly power per sensor on a regular grid, empty hours carried forward."""
     use_utc(spark)
     return hourly_grid_of(read_points(spark, root))

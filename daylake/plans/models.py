@@ -48,6 +48,7 @@ def energy_forecast_of(points: DataFrame, window_days: int = FORECAST_WINDOW_DAY
 
 
 def energy_forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day energy forecast per meter."""
     use_utc(spark)
     return energy_forecast_of(read_points(spark, root))
 
@@ -82,6 +83,7 @@ def load_profile_clusters_of(points: DataFrame, k: int = 3, seed: int = 11) -> D
 
 
 def load_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Power sensors grouped by the shape of their daily load."""
     use_utc(spark)
     return load_profile_clusters_of(read_points(spark, root))
 
@@ -111,5 +113,6 @@ def anomaly_flags_of(points: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 
 def reading_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Electrical readings scored against their sensor's usual level for the hour."""
     use_utc(spark)
     return anomaly_flags_of(read_points(spark, root))

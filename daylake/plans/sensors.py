@@ -32,6 +32,7 @@ def value_quality_profile_of(points: DataFrame) -> DataFrame:
 
 
 def value_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How stored reading values parse, per device class and measurement."""
     return value_quality_profile_of(read_points(spark, root))
 
 
@@ -50,6 +51,7 @@ def sensor_gaps_of(points: DataFrame, min_gap_seconds: float = 6 * 3600, segment
 
 
 def sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of more than six hours without any reading, per sensor."""
     use_utc(spark)
     return sensor_gaps_of(read_points(spark, root))
 
@@ -67,6 +69,7 @@ def stale_sensors_of(points: DataFrame, as_of: datetime | str, silent_hours: flo
 
 
 def stale_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors silent for the 24 hours before 2024-04-01T00:00Z."""
     use_utc(spark)
     return stale_sensors_of(read_points(spark, root), "2024-04-01T00:00:00Z")
 
@@ -82,6 +85,7 @@ def latest_reading_of(points: DataFrame) -> DataFrame:
 
 
 def latest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent stored value of every sensor."""
     return latest_reading_of(read_points(spark, root))
 
 
@@ -101,6 +105,7 @@ def point_repeats_of(points: DataFrame) -> DataFrame:
 
 
 def point_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor instants stored more than once, exact copies told from conflicting values."""
     return point_repeats_of(read_points(spark, root))
 
 
@@ -116,6 +121,7 @@ def unavailable_share_daily_of(points: DataFrame) -> DataFrame:
 
 
 def unavailable_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of unusable readings per sensor and day."""
     return unavailable_share_daily_of(read_points(spark, root))
 
 
@@ -149,6 +155,7 @@ def entity_directory_of(points: DataFrame) -> DataFrame:
 
 
 def entity_directory(spark: SparkSession, root: str) -> DataFrame:
+    """A sensor dimension built from stored readings."""
     return entity_directory_of(read_points(spark, root))
 
 
@@ -161,6 +168,7 @@ def approx_distinct_entities_daily_of(points: DataFrame, rsd: float = 0.01) -> D
 
 
 def approx_distinct_entities_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and an estimate of distinct sensors per day."""
     return approx_distinct_entities_daily_of(read_points(spark, root))
 
 
@@ -177,6 +185,7 @@ def top_entities_daily_of(points: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_entities_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The five sensors with most stored rows per day."""
     return top_entities_daily_of(read_points(spark, root))
 
 
@@ -193,6 +202,7 @@ def reading_sample_of(points: DataFrame, fraction: float = 0.01, seed: int = 17)
 
 
 def reading_sample_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable one-percent sample of usable electrical readings."""
     return reading_sample_of(read_points(spark, root))
 
 
@@ -217,5 +227,6 @@ def sensor_daily_coverage_of(points: DataFrame) -> DataFrame:
 
 
 def sensor_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of each day a sensor covered with rows and with usable values."""
     use_utc(spark)
     return sensor_daily_coverage_of(read_points(spark, root))

@@ -12,8 +12,10 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
+    """The reference SQL text stored as ``<name>.sql``."""
     return (_HERE / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of all stored reference SQL files."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -65,6 +65,7 @@ SILVER_SCHEMA = StructType(
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` in a folder of tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -112,6 +112,7 @@ def stream_series_bronze_into(spark: SparkSession, root: str, base: str, max_fil
 
 
 def stream_series_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Series bronze built by the streaming job, read from its sink."""
     base = run_dir(spark, "stream_series_bronze")
     stream_series_bronze_into(spark, root, base)
     return spark.read.parquet(f"{base}/bronze").select(*KNOWN_FIELDS)
@@ -133,6 +134,7 @@ def stream_point_dedupe_into(spark: SparkSession, root: str, base: str, max_file
 
 
 def stream_point_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct stored readings passed by the streaming de-duplication, read from its sink."""
     base = run_dir(spark, "stream_point_dedupe")
     stream_point_dedupe_into(spark, root, base)
     return spark.read.schema(POINT_SCHEMA).parquet(f"{base}/points").select(*POINT_SCHEMA.fieldNames())
@@ -158,6 +160,7 @@ def stream_response_quarantine_into(spark: SparkSession, root: str, base: str, m
 
 
 def stream_response_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Failed price responses routed to quarantine by the streaming job."""
     base = run_dir(spark, "stream_response_quarantine")
     stream_response_quarantine_into(spark, root, base)
     return spark.read.parquet(f"{base}/quarantine")
@@ -189,6 +192,7 @@ def stream_late_point_drop_into(
 
 
 def stream_late_point_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Watermarked 15-minute power windows from the streaming job."""
     base = run_dir(spark, "stream_late_point_drop")
     stream_late_point_drop_into(spark, root, base)
     return spark.read.parquet(f"{base}/windows")
@@ -234,6 +238,7 @@ def stream_candle_upsert_into(spark: SparkSession, root: str, table: str, checkp
 
 
 def stream_candle_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The daily candle table kept by the streaming upsert."""
     base = run_dir(spark, "stream_candle_upsert")
     stream_candle_upsert_into(spark, root, f"{base}/candles", f"{base}/_checkpoints/candles")
     t = spark.read.schema(CANDLE_TABLE).parquet(f"{base}/candles")
@@ -274,6 +279,7 @@ def stream_entity_latest_into(spark: SparkSession, root: str, table: str, checkp
 
 
 def stream_entity_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest-value table kept by the streaming upsert."""
     base = run_dir(spark, "stream_entity_latest")
     stream_entity_latest_into(spark, root, f"{base}/latest", f"{base}/_checkpoints/latest")
     return spark.read.schema(LATEST_TABLE).parquet(f"{base}/latest").select("entity_id", "timestamp", "value")
@@ -324,6 +330,7 @@ def stream_power_windows_into(spark: SparkSession, root: str, table: str, checkp
 
 
 def stream_power_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The 15-minute power window table kept by the streaming aggregation."""
     base = run_dir(spark, "stream_power_windows")
     stream_power_windows_into(spark, root, f"{base}/windows", f"{base}/_checkpoints/windows")
     t = spark.read.schema(WINDOW_TABLE).parquet(f"{base}/windows")
