@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylake.functions.periods import floor_time
+from daylake.session import broadcast_if_small
+
+# Largest per-key table joined back by broadcast (about 50 bytes a row).
+BROADCAST_MAX_KEYS = 2_000_000
 
 
 def time_segment(ts: str | Column, seconds: int) -> Column:
@@ -49,6 +53,9 @@ def with_adaptive_segment(
         F.greatest(F.lit(min_seconds), F.floor(F.col("__span") * target_rows / F.col("__n")).cast("long")),
     )
     stats = stats.select(*keys, seconds.alias("__seconds"))
+    # One row per key; broadcast it when the key count is proven small, so the readings are
+    # not shuffled by key (a hot key would otherwise land in one task before the window).
+    stats = broadcast_if_small(df.sparkSession, stats, BROADCAST_MAX_KEYS, "segment_rates")
     j = df.join(stats, list(keys))
     micros = F.unix_micros(F.col(ts))
     step = F.col("__seconds") * F.lit(1_000_000)

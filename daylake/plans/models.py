@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from daylake.operators.readings import ELECTRICAL_CLASSES, sensor_readings
 from daylake.plans.meters import energy_daily_consumption_of, hourly_load_profile_of
-from daylake.session import use_utc
+from daylake.session import broadcast_if_small, use_utc
 from daylake.sources.tables import read_points
 
 # Days of history each meter's forecast is fitted on.
 FORECAST_WINDOW_DAYS = 28
+# Largest learned (sensor, class, hour) table joined to readings by broadcast.
+NORMAL_BROADCAST_MAX_ROWS = 2_000_000
 
 
 def energy_forecast_of(points: DataFrame, window_days: int = FORECAST_WINDOW_DAYS) -> DataFrame:
@@ -99,6 +101,8 @@ def anomaly_flags_of(points: DataFrame, threshold: float = 4.0) -> DataFrame:
     normal = r.groupBy("entity_id", "device_class_str", "hour").agg(
         F.avg("value").alias("expected"), F.stddev_pop("value").alias("spread"), F.count(F.lit(1)).alias("n")
     )
+    # At most 24 rows per sensor and class; broadcast when that is proven small.
+    normal = broadcast_if_small(points.sparkSession, normal, NORMAL_BROADCAST_MAX_ROWS, "anomaly_normals")
     j = r.join(normal, ["entity_id", "device_class_str", "hour"])
     score = F.when(F.col("spread") > 0, F.abs(F.col("value") - F.col("expected")) / F.col("spread")).otherwise(0.0)
     return j.select(

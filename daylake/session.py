@@ -46,3 +46,15 @@ def stage(spark: SparkSession, df, job: str):
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def broadcast_if_small(spark: SparkSession, df, max_rows: int, job: str):
+    """``df`` staged once, marked for broadcast only when its staged row count is at most ``max_rows``.
+
+    The count is taken from the staged files, so the size bound is checked on the data itself
+    rather than on an estimate; above the bound the caller's join falls back to a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    staged = stage(spark, df, job)
+    return F.broadcast(staged) if staged.count() <= max_rows else staged
