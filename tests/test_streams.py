@@ -73,3 +73,32 @@ def test_quarantine_holds_failed_responses_once(spark, data_dir, scratch):
     s = with_status(once_per_request(read_table(spark, root, "price_responses")))
     want = sorted(r.request_id for r in s.where(s.status.isin(ERROR, FORMAT_ERROR)).collect())
     assert got == want
+
+
+def test_watermark_drops_late_readings(spark, scratch):
+    from datetime import datetime
+
+    from daylake.sources.tables import POINT_COLUMNS, POINT_SCHEMA
+
+    def land(name, rows):
+        full = [tuple(r.get(c) for c in POINT_COLUMNS) for r in rows]
+        df = spark.createDataFrame(full, POINT_SCHEMA).coalesce(1)
+        tmp = os.path.join(scratch, "tmp_" + name)
+        df.write.parquet(tmp)
+        src = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(tmp, src), os.path.join(scratch, "land", f"bronze_points_{name}.parquet"))
+
+    def reading(ts, v):
+        # made-up power readings for the test
+        return {"entity_id": "sensor.p_power", "device_class_str": "power", "timestamp": ts, "value": v, "date": ts.date()}
+
+    os.makedirs(os.path.join(scratch, "land"))
+    land("a", [reading(datetime(2024, 1, 1, 12, 5), "100"), reading(datetime(2024, 1, 1, 13, 5), "200")])
+    land("b", [reading(datetime(2024, 1, 1, 10, 5), "999"), reading(datetime(2024, 1, 1, 15, 5), "300")])
+    base = os.path.join(scratch, "out")
+    jobs.stream_late_point_drop_into(spark, os.path.join(scratch, "land"), base, delay="1h", max_files=1)
+    got = {r.window_start.isoformat(): r.total / r.readings for r in spark.read.parquet(f"{base}/windows").collect()}
+    dropped = sum(r["count"] for r in spark.read.parquet(f"{base}/dropped").collect())
+    assert dropped == 1
+    assert "2024-01-01T10:00:00" not in got
+    assert got.get("2024-01-01T12:00:00") == 100.0 and got.get("2024-01-01T13:00:00") == 200.0
