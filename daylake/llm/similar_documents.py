@@ -208,3 +208,21 @@ def near_duplicates(
     return prints.join(labels, "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Of rows that repeat an id, those with the same text count as one. Rows without an id stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col)
+    firsts = groups.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).agg(F.count("*").alias("rows"))
+    firsts = stage(docs.sparkSession, firsts, "near_duplicates")
+    once = docs.join(firsts.where("rows = 1"), id_col, "left_semi")
+    repeated = docs.join(firsts.where("rows > 1"), id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return once.union(repeated).union(docs.where(F.col(id_col).isNull()))
+
+
+def document_near_duplicates(spark, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents of ``<folder>/documents.parquet``."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
