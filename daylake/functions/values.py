@@ -136,5 +136,5 @@ def json_long(v: Column, j: Column | None = None) -> Column:
 
 
 def epoch_date(seconds: Column | str) -> Column:
-    """UTC calendar day of epoch seconds (the session time zone must be UTC)."""
-    return F.to_date(F.timestamp_seconds(_col(seconds)))
+    """UTC calendar day of epoch seconds; null only when no date is that far away."""
+    return F.date_from_unix_date(F.floor(_col(seconds) / 86400).try_cast("int"))

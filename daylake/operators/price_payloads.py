@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daylake.functions.values import epoch_date, json_double, json_kind, json_long, json_text
+from daylake.functions.values import epoch_date, json_double, json_kind, json_long, json_text, trim_ws
 
 # Fields of a stored candle, in stored order.
 CANDLE_PRICE_FIELDS = ["close", "high", "low", "open", "volumefrom", "volumeto"]
@@ -18,8 +18,6 @@ CANDLE_LABEL_FIELDS = ["conversionType", "conversionSymbol"]
 CANDLE_FIELDS = ["time", *CANDLE_PRICE_FIELDS, *CANDLE_LABEL_FIELDS]
 
 OK, EMPTY, ERROR, FORMAT_ERROR = "ok", "empty", "error", "format_error"
-# Earliest and latest epoch seconds that map to a calendar day (years 1 to 9999).
-MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS = -62135596800, 253402300799
 
 
 def once_per_request(landed: DataFrame) -> DataFrame:
@@ -44,22 +42,23 @@ def with_status(responses: DataFrame, payload: str = "payload") -> DataFrame:
     a JSON object, or ``Data`` is an object whose ``Data`` key holds anything but a list (null
     included). ``ok``: ``Data.Data`` is a non-empty list. ``empty``: everything else.
     """
-    doc = F.try_parse_json(F.col(payload))
-    df = responses.withColumn("doc", doc)
+    # As the only element of a list, a payload followed by anything else fails to parse or
+    # makes the list longer.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    alone = trim_ws(payload).startswith("{") & _get(F.col("doc"), "$[1]").isNull()
+    df = responses.withColumn("doc", listed).withColumn("doc", F.when(alone, _get(F.col("doc"), "$[0]")))
     d = F.col("doc")
-    # Type checks avoid rendering large sub-documents: an object payload starts with "{", and
-    # "$.Data.Data" only resolves when Data is an object holding that key.
+    # "$.Data.Data" only resolves when Data is an object holding that key, so no large
+    # sub-document is rendered to learn its type.
     df = df.withColumn("data_rows", F.try_variant_get(d, "$.Data.Data", "array<variant>")).withColumn(
         "has_inner", _get(d, "$.Data.Data").isNotNull()
     )
-    is_object = F.substring(F.ltrim(F.col(payload)), 1, 1) == "{"
     response = _get(d, "$.Response")
     is_error = (json_kind(response) == "string") & (F.try_variant_get(d, "$.Response", "string") == "Error")
     n = F.coalesce(F.size("data_rows"), F.lit(0))
     status = (
         F.when(d.isNull(), FORMAT_ERROR)
-        .when(is_object & is_error, ERROR)
-        .when(~is_object, FORMAT_ERROR)
+        .when(is_error, ERROR)
         .when(F.col("has_inner") & F.col("data_rows").isNull(), FORMAT_ERROR)
         .when(n > 0, OK)
         .otherwise(EMPTY)
@@ -115,8 +114,7 @@ def typed_records(exploded: DataFrame) -> DataFrame:
     cols += [json_double(F.col(f"v_{f}"), F.col(f"j_{f}")).alias(f) for f in CANDLE_PRICE_FIELDS]
     cols += [json_text(F.col(f"v_{f}")).alias(f) for f in CANDLE_LABEL_FIELDS]
     out = parts.select("request_id", "pair", F.col("position").cast("int").alias("position"), *cols)
-    in_range = F.col("time").between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
-    return out.withColumn("fecha", F.when(in_range, epoch_date(F.col("time"))))
+    return out.withColumn("fecha", epoch_date("time"))
 
 
 def candle_records_of(landed: DataFrame, strict: bool = False) -> DataFrame:

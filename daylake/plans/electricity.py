@@ -58,7 +58,7 @@ def load_electricity_silver(
     """
     use_utc(spark)
     s, e = resolve_period(start, end, today)
-    bronze = read_drifted(spark, bronze_roots, SILVER_SCHEMA, skip_corrupt=skip_corrupt, strict=strict)
+    bronze = read_drifted(spark, bronze_roots, SILVER_SCHEMA, skip_corrupt=skip_corrupt, strict=strict, days=(s, e))
     silver = electricity_silver(bronze.frame, s, e, classes)
     rows = replace_partitions(silver, silver_path, "date")
     return SilverLoad(s, e, rows, bronze.skipped)

@@ -15,35 +15,34 @@ from daylake.plans.meters import energy_daily_consumption_of, hourly_load_profil
 from daylake.session import broadcast_if_small, use_utc
 from daylake.sources.tables import read_points
 
-# Days of history each meter's forecast is fitted on.
-FORECAST_WINDOW_DAYS = 28
 # Largest learned (sensor, class, hour) table joined to readings by broadcast.
 NORMAL_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def energy_forecast_of(points: DataFrame, window_days: int = FORECAST_WINDOW_DAYS) -> DataFrame:
-    """Next-day consumption per meter from a linear trend over its recent daily use.
+def energy_forecast_of(points: DataFrame) -> DataFrame:
+    """Next-day consumption per meter from a linear trend over its daily use.
 
-    Each meter's last ``window_days`` of daily consumption are fitted with least squares
+    Each meter's daily consumption is fitted with least squares
     (``regr_slope``/``regr_intercept``) against the day number; the forecast for the day after
-    its last day is the trend value, floored at zero, falling back to the recent mean when a
-    trend cannot be fitted. ``recent_mean`` is returned as the naive baseline.
+    its last day is the trend value, floored at zero, falling back to the mean when a
+    trend cannot be fitted. ``mean_kwh`` is returned as the naive baseline.
     """
     daily = energy_daily_consumption_of(points).withColumn("d", F.unix_date("date"))
-    last = daily.groupBy("entity_id").agg(F.max("d").alias("last_d"))
-    recent = daily.join(last, "entity_id").where(F.col("d") > F.col("last_d") - window_days)
-    fit = recent.groupBy("entity_id", "last_d").agg(
+    ends = daily.groupBy("entity_id").agg(F.min("d").alias("first_d"), F.max("d").alias("last_d"))
+    # the first day lacks what was used before its first reading
+    whole = daily.join(ends, "entity_id").where("d > first_d or first_d = last_d")
+    fit = whole.groupBy("entity_id", "last_d").agg(
         F.count(F.lit(1)).cast("int").alias("days_used"),
         F.regr_slope("consumption", "d").alias("slope"),
         F.regr_intercept("consumption", "d").alias("intercept"),
-        F.avg("consumption").alias("recent_mean"),
+        F.avg("consumption").alias("mean_kwh"),
     )
     trend = F.col("intercept") + F.col("slope") * (F.col("last_d") + 1)
     return fit.select(
         "entity_id",
         F.date_from_unix_date(F.col("last_d") + 1).alias("forecast_date"),
-        F.greatest(F.coalesce(trend, F.col("recent_mean")), F.lit(0.0)).alias("forecast_kwh"),
-        "recent_mean",
+        F.greatest(F.coalesce(trend, F.col("mean_kwh")), F.lit(0.0)).alias("forecast_kwh"),
+        "mean_kwh",
         "slope",
         "days_used",
     )

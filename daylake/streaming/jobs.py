@@ -10,13 +10,12 @@ the same table because every merge keeps the greatest row per key.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daylake.functions.periods import floor_time, parse_lookback
+from daylake.functions.periods import floor_time
 from daylake.operators.price_payloads import ERROR, FORMAT_ERROR, with_status, candle_records_of
 from daylake.operators.readings import sensor_readings
 from daylake.operators.series_payloads import KNOWN_FIELDS, known_field_rows, with_time_choice
@@ -27,17 +26,17 @@ from daylake.sources.tables import POINT_SCHEMA
 
 
 def landing_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Files named ``<name>.parquet`` landing in ``root``, read as a stream."""
+    """Files named ``<name>*.parquet`` landing in ``root``, or in folders of such a name, read as a stream."""
     use_utc(spark)
-    pattern = f"{name}*.parquet"
+    path = f"{root}/{name}*.parquet"
     if name == "bronze_points":
         schema = POINT_SCHEMA
     else:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(root).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(path)
 
 
 def run_to_end(query) -> None:
@@ -64,10 +63,11 @@ def merge_keyed(
     before they replace the stored ones, so the table is never read and overwritten at once.
     """
     cols = schema.fieldNames()
-    batch = batch.select(*cols)
-    touched = batch.select(partition).distinct()
+    # Staged, so the batch is computed once, and its few partition values prune the stored table.
+    batch = stage(spark, batch.select(*cols), "stream_batch")
+    touched = [row[0] for row in batch.select(partition).where(F.col(partition).isNotNull()).distinct().collect()]
     if path_exists(spark, table):
-        current = spark.read.schema(schema).parquet(table).select(*cols).join(touched, partition, "left_semi")
+        current = spark.read.schema(schema).parquet(table).select(*cols).where(F.col(partition).isin(touched))
     else:
         current = spark.createDataFrame([], schema)
     if order:
@@ -167,94 +167,33 @@ def stream_response_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/quarantine")
 
 
-WINDOW_STATE = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": n, "type": t, "nullable": True, "metadata": {}}
-            for n, t in [
-                ("entity_id", "string"), ("window_start", "timestamp"), ("readings", "long"),
-                ("total", "double"), ("min_value", "double"), ("max_value", "double"), ("date", "date"),
-            ]
-        ],
-    }
-)
-
-
 def stream_late_point_drop_into(
-    spark: SparkSession, root: str, base: str, delay: str = "1h", max_files: int | None = None
+    spark: SparkSession, root: str, base: str, delay: str = "1 hour", max_files: int | None = None
 ) -> None:
-    """15-minute power windows with an event-time watermark that finalises windows and drops
-    readings arriving too late.
-
-    After each micro-batch the watermark becomes the greatest reading time seen minus
-    ``delay``. Readings of a later batch older than the watermark are dropped (and counted in
-    ``<base>/dropped``); a window is final, written to ``<base>/windows`` once and removed from
-    the open set, when its end is at or before the watermark. Open windows and the watermark
-    live in tables under ``base``; a replayed batch recomputes the same step from them.
+    """15-minute power windows, each written once to ``<base>/windows`` when it is final.
+
+    A window is final once the greatest reading time seen minus ``delay`` has passed its end;
+    readings that arrive after that are dropped. Spark keeps the watermark and the open windows in
+    the checkpoint.
     """
-    step_us = parse_lookback(delay) // timedelta(microseconds=1)
     points = landing_stream(spark, root, "bronze_points", max_files)
-    open_path, final_path, mark_path = f"{base}/open", f"{base}/windows", f"{base}/watermark"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        mark = None
-        if path_exists(spark, mark_path):
-            mark = spark.read.parquet(mark_path).first()["mark"]
-        r = sensor_readings(batch, ["power"], dedupe=False).drop("device_class_str")
-        late = F.lit(False) if mark is None else F.col("timestamp") < F.lit(mark)
-        r = stage(spark, r.withColumn("late", late), "late_drop_batch")
-        r.where("late").groupBy().count().withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(
-            f"{base}/dropped"
-        )
-        kept = r.where(~F.col("late"))
-        part = kept.groupBy("entity_id", floor_time(F.col("timestamp"), 900).alias("window_start")).agg(
-            F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"),
-            F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-        ).withColumn("date", F.to_date("window_start"))
-        touched = part.select("date").distinct()
-        current = (
-            spark.read.schema(WINDOW_STATE).parquet(open_path).join(touched, "date", "left_semi")
-            if path_exists(spark, open_path)
-            else spark.createDataFrame([], WINDOW_STATE)
-        )
-        merged = current.unionByName(part).groupBy("entity_id", "window_start", "date").agg(
-            F.sum("readings").alias("readings"), F.sum("total").alias("total"),
-            F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
-        )
-        replace_partitions(stage(spark, merged, "late_drop_open"), open_path, "date")
-        newest = kept.agg(F.max("timestamp")).first()[0]
-        if newest is not None:
-            candidate = newest - timedelta(microseconds=step_us)
-            mark = candidate if mark is None or candidate > mark else mark
-        if mark is None:
-            return
-        opened = spark.read.schema(WINDOW_STATE).parquet(open_path)
-        done_now = F.col("window_start") + F.expr("INTERVAL 15 MINUTES") <= F.lit(mark)
-        finals = stage(spark, opened.where(done_now), "late_drop_final")
-        if finals.limit(1).count():
-            finals.write.mode("append").parquet(final_path)
-            still = stage(spark, opened.join(finals.select("date").distinct(), "date", "left_semi").where(~done_now), "late_drop_keep")
-            days = finals.select("date").distinct()
-            replace_partitions(still, open_path, "date")
-            emptied = days.join(still.select("date").distinct(), "date", "left_anti").collect()
-            for row in emptied:
-                _remove_partition(spark, f"{open_path}/date={row['date']}")
-        spark.createDataFrame([(mark,)], "mark timestamp").write.mode("overwrite").parquet(mark_path)
-
-    q = points.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/_checkpoints/windows").trigger(
-        availableNow=True
-    ).start()
+    readings = sensor_readings(points, ["power"], dedupe=False).withWatermark("timestamp", delay)
+    windows = readings.groupBy("entity_id", F.window("timestamp", "15 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+    )
+    start = F.col("w.start")
+    q = (
+        windows.select("entity_id", start.alias("window_start"), "readings", "total", "min_value", "max_value", F.to_date(start).alias("date"))
+        .writeStream.format("parquet")
+        .option("path", f"{base}/windows")
+        .option("checkpointLocation", f"{base}/_checkpoints/windows")
+        .trigger(availableNow=True)
+        .start()
+    )
     run_to_end(q)
 
 
-def _remove_partition(spark: SparkSession, path: str) -> None:
-    """Delete one partition folder of a table this job owns (all its windows became final)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def stream_late_point_drop(spark: SparkSession, root: str) -> DataFrame:
     """Watermarked 15-minute power windows from the streaming job."""
     base = run_dir(spark, "stream_late_point_drop")

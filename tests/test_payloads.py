@@ -118,3 +118,27 @@ def test_strict_time_fails_on_bad_text(spark):
     assert known_field_rows(_series(spark, [p])).count() == 1
     with pytest.raises(Exception, match="sin-hora"):
         known_field_rows(_series(spark, [p]), strict=True).collect()
+
+
+def test_only_a_single_json_object_is_a_payload(spark):
+    from daylake.operators.price_payloads import with_status
+
+    good = '{"Response": "Success", "Data": {"Data": [{"time": 1}]}}'
+    cases = {"\n\t" + good: "ok", good + " x": "format_error", good + good: "format_error", good + "," + good: "format_error", f"[{good}]": "format_error", "{}": "empty"}
+    rows = spark.createDataFrame([(p,) for p in cases], "payload string")
+    assert {r.payload: r.status for r in with_status(rows).collect()} == cases
+
+
+def test_a_surplus_value_is_never_the_time(spark):
+    from daylake.operators.series_payloads import known_field_rows
+
+    payload = '{"series": [{"columns": ["time", "value"], "values": [["2024-01-01T00:00:00Z", 1]]}, {"columns": ["value"], "values": [[2, "2024-01-02T00:00:00Z"]]}]}'
+    row = spark.createDataFrame([(1, None, "5h", None, payload)], "request_id long, fetched_at timestamp, lookback string, query string, payload string")
+    assert [r.value for r in known_field_rows(row).collect()] == ["1"]
+
+
+def test_a_far_time_keeps_its_day(spark):
+    from daylake.functions.values import epoch_date
+
+    days = spark.createDataFrame([(1704067200000,), (-1,), (None,)], "t long").select(epoch_date("t").cast("string").alias("d"))
+    assert [r.d for r in days.collect()] == ["+55969-09-28", "1969-12-31", None]

@@ -119,3 +119,25 @@ def test_strict_candle_load_writes_nothing_on_error(spark, scratch):
     assert not os.path.exists(os.path.join(path, "pair=A-USD"))
     load = load_candle_bronze(landed, path)
     assert load.rows == 1 and [r.request_id for r in load.failed.collect()] == [2]
+
+
+def test_a_week_opens_only_its_own_files_whatever_their_names(spark, scratch):
+    import os
+
+    from daylake.plans.electricity import load_electricity_silver
+    from daylake.sources.lake import file_report, read_drifted
+    from daylake.sources.tables import SILVER_SCHEMA
+
+    row = "SELECT 's' entity_id, 'power' device_class_str, timestamp'2024-01-09 01:00:00' timestamp, {} value"
+    spark.sql(row.format("'1.5'")).write.parquet(f"{scratch}/b/date=2024-01-09")
+    spark.sql(row.format("2.5D")).write.parquet(f"{scratch}/b/date=2024-01-10")
+    for name in os.listdir(f"{scratch}/b/date=2024-01-10"):
+        if name.startswith("part-"):
+            os.rename(f"{scratch}/b/date=2024-01-10/{name}", f"{scratch}/b/date=2024-01-10/readings")
+    os.makedirs(f"{scratch}/b/date=2024-02-01")
+    # made-up broken file on a day outside the week
+    open(f"{scratch}/b/date=2024-02-01/broken.parquet", "w").write("not parquet")
+    done = load_electricity_silver(spark, [f"{scratch}/b"], f"{scratch}/s", start="2024-01-08", end="2024-01-14")
+    assert done.rows == 2 and not done.skipped_files
+    report = file_report(spark, read_drifted(spark, f"{scratch}/b", SILVER_SCHEMA, skip_corrupt=True)).collect()
+    assert sorted((r.status, r.rows) for r in report) == [("read", 1), ("read", 1), ("skipped", 0)]

@@ -94,11 +94,16 @@ def test_watermark_drops_late_readings(spark, scratch):
 
     os.makedirs(os.path.join(scratch, "land"))
     land("a", [reading(datetime(2024, 1, 1, 12, 5), "100"), reading(datetime(2024, 1, 1, 13, 5), "200")])
-    land("b", [reading(datetime(2024, 1, 1, 10, 5), "999"), reading(datetime(2024, 1, 1, 15, 5), "300")])
+    land("b", [reading(datetime(2024, 1, 1, 15, 5), "300")])
+    land("c", [reading(datetime(2024, 1, 1, 10, 5), "999"), reading(datetime(2024, 1, 1, 15, 6), "500")])
     base = os.path.join(scratch, "out")
-    jobs.stream_late_point_drop_into(spark, os.path.join(scratch, "land"), base, delay="1h", max_files=1)
+    jobs.stream_late_point_drop_into(spark, os.path.join(scratch, "land"), base, max_files=1)
     got = {r.window_start.isoformat(): r.total / r.readings for r in spark.read.parquet(f"{base}/windows").collect()}
-    dropped = sum(r["count"] for r in spark.read.parquet(f"{base}/dropped").collect())
-    assert dropped == 1
-    assert "2024-01-01T10:00:00" not in got
-    assert got.get("2024-01-01T12:00:00") == 100.0 and got.get("2024-01-01T13:00:00") == 200.0
+    assert got == {"2024-01-01T12:00:00": 100.0, "2024-01-01T13:00:00": 200.0}
+
+
+def test_a_table_stored_as_a_folder_streams_like_one_file(spark, data_dir, scratch):
+    points = read_points(spark, os.path.join(data_dir, "sf0.001"))
+    points.repartition(3).write.parquet(os.path.join(scratch, "land", "bronze_points.parquet"))
+    jobs.stream_point_dedupe_into(spark, os.path.join(scratch, "land"), os.path.join(scratch, "out"))
+    assert spark.read.parquet(os.path.join(scratch, "out", "points")).count() == points.distinct().count()
