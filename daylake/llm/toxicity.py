@@ -115,8 +115,8 @@ def fit_toxicity(
 
     At most ``sample_rows`` labelled ids are used, those with the smallest hashes; an id labelled
     twice counts as toxic if one label says so. The model keeps the ``max_terms`` terms whose
-    share among toxic documents differs most clearly (four standard errors at least) from their
-    share among the others, so neutral words do not add up in long texts. Without documents of
+    share among toxic documents differs most clearly (four standard errors and a factor of two at
+    least) from their share among the others, so neutral words do not add up in long texts. Without documents of
     both kinds it scores every text alike.
     """
     spark = docs.sparkSession
@@ -133,9 +133,10 @@ def fit_toxicity(
             F.sum("toxic").alias("bad"), F.count("*").alias("n")
         )
         share = F.col("n") / (bad + good)
-        gap = F.abs(F.col("bad") / bad - (F.col("n") - F.col("bad")) / good)
-        clear = gap / F.sqrt(share * (1 - share) * (1 / bad + 1 / good))
-        best = counted.where("n >= 5").where(share < 1).select("term", clear.alias("clear")).where("clear >= 4")
+        among_bad, among_good = F.col("bad") / bad, (F.col("n") - F.col("bad")) / good
+        clear = F.abs(among_bad - among_good) / F.sqrt(share * (1 - share) * (1 / bad + 1 / good))
+        telling = F.greatest(among_bad, among_good) >= 2 * F.least(among_bad, among_good)
+        best = counted.where("n >= 5").where(share < 1).where(telling).select("term", clear.alias("clear")).where("clear >= 4")
         known = np.array([r.term for r in best.orderBy(F.desc("clear"), "term").limit(max_terms).collect()], np.int64).view(np.uint64)
         known = np.sort(known)
     start = np.random.default_rng(3).normal(0, 0.05, (len(known), factors))
