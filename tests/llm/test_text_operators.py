@@ -132,14 +132,43 @@ def test_token_counts_equal_the_library(spark, path):
         assert got == [len(Tokenizer.from_file(path).encode(t, add_special_tokens=False)) for t in texts]
 
 
-def test_pieces_decode_exactly_and_chunks_find_the_best_score(spark, docs):
-    texts = ["a▁b  c", "", None, LONG, "unbroken" * 40 + " end", re.sub(" ", "", LONG), "日本𓀀" * 30]
-    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
-    model = pieces.Pieces(MODEL)
-    score = lambda ids: model.id_scores[np.array(ids, np.int64)].sum()
-    whole = {r.row: r for r in pieces.with_decoded(pieces.with_pieces(rows, MODEL), MODEL).collect()}
-    cut = {r.row: r for r in pieces.with_decoded(pieces.with_pieces(rows, MODEL, chunk=50), MODEL).collect()}
-    for i, text in enumerate(texts):
-        assert whole[i].decoded == cut[i].decoded == (text or "")
-        assert score(whole[i].piece_ids) == pytest.approx(score(cut[i].piece_ids))
-        assert score(whole[i].piece_ids) == pytest.approx(score(model.best(pieces.marked(" " + text) if text else "")))
+PIECE_TEXTS = ["a▁b  c", "", None, LONG, "unbroken" * 40 + " end", re.sub(" ", "", LONG), "日本𓀀" * 30, " " * 70, "==--" * 50 + "\n"]
+
+
+def _pieces(spark, model, **options):
+    rows = spark.createDataFrame(list(enumerate(PIECE_TEXTS)), "row long, text string")
+    found = pieces.with_decoded(pieces.with_pieces(rows, model, **options), model).orderBy("row").collect()
+    assert [r.decoded for r in found] == [text or "" for text in PIECE_TEXTS]
+    return [r.piece_ids for r in found]
+
+
+def test_pieces_are_the_librarys_also_in_chunks(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    whole, cut = _pieces(spark, MODEL), _pieces(spark, MODEL, chunk=50)
+    assert whole == cut
+    # the first text has a literal mark, which the library would decode to a space
+    assert whole[1:] == SentencePieceProcessor(model_file=MODEL).encode([t or "" for t in PIECE_TEXTS[1:]])
+
+
+def test_chunks_find_the_best_score_of_a_unigram_model(spark, tmp_path):
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+
+    # the same pieces with log-probabilities made up from their ranks
+    model = sentencepiece_model_pb2.ModelProto()
+    model.ParseFromString(SentencePieceProcessor(model_file=MODEL).serialized_model_proto())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for piece in model.pieces:
+        if piece.type == piece.NORMAL:
+            piece.score = -np.log(2 - piece.score)
+    path = str(tmp_path / "unigram.model")
+    (tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+    scores = pieces.Pieces(path).scores
+    whole, cut = _pieces(spark, path), _pieces(spark, path, chunk=50)
+    for a, b in zip(whole, cut):
+        assert scores[a].sum() == pytest.approx(scores[b].sum())
+
+
+def test_pieces_of_an_empty_table(spark, docs):
+    assert pieces.with_pieces(docs.limit(0), MODEL).columns == [*docs.columns, "piece_ids"]
+    assert pieces.with_pieces(docs.limit(0), MODEL).count() == 0
