@@ -85,6 +85,27 @@ def weekly_energy_report(spark: SparkSession, root: str) -> DataFrame:
     return weekly_energy_report_of(read_points(spark, root))
 
 
+def site_energy_daily_of(points: DataFrame) -> DataFrame:
+    """Energy use per site and day, and the site's share of the day's total.
+
+    A meter belongs to the site that its rows name most often (the smallest name on ties); meters
+    that never name one are summed under a null site.
+    """
+    named = points.where(F.col("tag_site").isNotNull() & F.col("entity_id").isNotNull())
+    counts = named.groupBy("entity_id", "tag_site").agg(F.count(F.lit(1)).alias("n"))
+    sites = counts.groupBy("entity_id").agg(F.min(F.struct(-F.col("n"), "tag_site"))["tag_site"].alias("site"))
+    daily = energy_daily_consumption_of(points).join(sites, "entity_id", "left")
+    per_site = daily.groupBy("site", "date").agg(F.count(F.lit(1)).alias("meters"), F.sum("consumption").alias("consumption"))
+    total = F.sum("consumption").over(Window.partitionBy("date"))
+    return per_site.withColumn("share", F.when(total != 0, F.col("consumption") / total))
+
+
+def site_energy_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily energy use per site, from its meters' counters."""
+    use_utc(spark)
+    return site_energy_daily_of(read_points(spark, root))
+
+
 def counter_resets_of(points: DataFrame) -> DataFrame:
     """Every reading of a cumulative counter below the reading before it."""
     s = counter_steps(points)

@@ -10,6 +10,7 @@ import pytest
 from daylake.operators.price_payloads import candle_records_of, fail_on_bad, with_status
 from daylake.operators.series_payloads import known_field_rows, points_long, points_of
 from daylake.plans.candles import silver_candles
+from daylake.plans.series import backfill_queries_of, wide_columns, wide_rows
 
 CANDLES = {"Response": "Success", "Data": {"Data": [
     {"time": 1704067200, "close": 100.5, "high": 110, "low": 90, "open": 95, "volumefrom": 2,
@@ -142,3 +143,22 @@ def test_a_far_time_keeps_its_day(spark):
 
     days = spark.createDataFrame([(1704067200000,), (-1,), (None,)], "t long").select(epoch_date("t").cast("string").alias("d"))
     assert [r.d for r in days.collect()] == ["+55969-09-28", "1969-12-31", None]
+
+
+def test_wide_columns_keep_plain_times_and_clashing_names(spark, tmp_path):
+    payload = {"series": [{"name": "W", "columns": ["_time", "time", "Date", "value"], "values": [["2024-01-05T10:00:00Z", "later", "x", 1]]}]}
+    landed = _series(spark, [payload])
+    columns = wide_columns(landed)
+    assert columns == {"Date__1": "Date", "measurement": "measurement", "time": "time", "value": "value"}
+    row = wide_rows(landed, columns).first()
+    assert (row["Date__1"], row["time"], str(row["date"])) == ("x", "later", "2024-01-05")
+
+
+def test_backfill_queries_fill_what_no_fetch_covered(spark):
+    # made-up fetches: 20:00 to 22:00, a part of it again, two whole days later, and unusable lookbacks
+    rows = [("2024-01-01 22:00:00", "2h"), ("2024-01-01 21:30:00", "30m"), ("2024-01-05 01:00:00", "2d"), ("2024-01-09 00:00:00", "0h"), ("2024-01-09 00:00:00", None)]
+    landed = spark.createDataFrame(rows, "t string, lookback string").selectExpr("timestamp(t) as fetched_at", "lookback")
+    found = [r.query.split("WHERE ")[1] for r in backfill_queries_of(landed).orderBy("slice_start").collect()]
+    edges = ["2024-01-01T22:00:00.000000Z", "2024-01-02T00:00:00.000000Z", "2024-01-03T00:00:00.000000Z", "2024-01-03T01:00:00.000000Z"]
+    assert found == [f"time > '{a}' AND time <= '{b}'" for a, b in zip(edges, edges[1:])]
+    assert backfill_queries_of(landed.limit(0)).count() == 0

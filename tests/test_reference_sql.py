@@ -29,6 +29,7 @@ REPORTS = {
     "electricity_daily_summary": meters.electricity_daily_summary,
     "energy_daily_consumption": meters.energy_daily_consumption,
     "weekly_energy_report": meters.weekly_energy_report,
+    "site_energy_daily": meters.site_energy_daily,
     "counter_resets": meters.counter_resets,
     "power_15min_average": meters.power_15min_average,
     "peak_power_daily": meters.peak_power_daily,
@@ -56,6 +57,7 @@ REPORTS = {
     "series_time_audit": series.series_time_audit,
     "series_bronze_known_fields": series.series_bronze_known_fields,
     "series_late_points": series.series_late_points,
+    "series_backfill_queries": series.series_backfill_queries,
     "series_bronze_replay": series.series_bronze_replay,
 }
 
