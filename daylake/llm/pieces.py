@@ -32,7 +32,7 @@ MARK = "▁"
 LITERAL_MARK = "\udc00"
 CHUNK = 16_384
 # pairs of pieces whose merging a worker remembers
-CACHED_PAIRS = 500_000
+CACHED_PAIRS = 100_000
 
 
 class Pieces:
@@ -216,7 +216,7 @@ def _giant_ids(giants: DataFrame, model: str, chunk: int) -> DataFrame:
                 )
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             columns = (batch[c].to_pylist() for c in ("text", "start", "size"))
             made = [transfer(_loaded(model), marked(text), start, size) for text, start, size in zip(*columns)]
             held = {"matrix": pa.array([m.tobytes() for m, _ in made], pa.binary()), "past": _list_of([p for _, p in made])}
@@ -230,12 +230,13 @@ def _giant_ids(giants: DataFrame, model: str, chunk: int) -> DataFrame:
         return pa.table({"row": group["row"], "k": group["k"], "begin": pa.array([0, *ends[:-1]], pa.int64()), "end": pa.array(ends, pa.int64())})
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             columns = (batch[c].to_pylist() for c in ("text", "start", "size", "begin", "end"))
             texts = [marked(text)[start + begin : start + size + end] for text, start, size, begin, end in zip(*columns)]
             yield pa.record_batch({"row": batch["row"], "k": batch["k"], "ids": _list_of(_loaded(model).segment(texts))})
 
-    chunks = stage(giants.sparkSession, giants.mapInArrow(cut, "row long, k long, text string, start int, size int"), "pieces")
+    # cut again for each use, which costs less than storing the texts once more
+    chunks = giants.mapInArrow(cut, "row long, k long, text string, start int, size int")
     scored = chunks.mapInArrow(matrices, "row long, k long, matrix binary, past array<int>")
     # one group is one text: a few kilobytes for each of its chunks
     states = scored.groupBy("row").applyInArrow(borders, "row long, k long, begin long, end long")
