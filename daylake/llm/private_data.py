@@ -1,15 +1,16 @@
 """Personal data in texts, and words that give it away.
 
-Patterns find addresses and numbers. Removing them is not enough when words nearby point at the
-same person: the corpus shows how often a word occurs beside a given address or number and how
-often elsewhere. Its pointwise mutual information with that entity, as a share of all information
-about the entity, says how much the word discloses; words over a threshold are generalised, and
-over a higher one removed.
+Patterns find addresses and numbers. Removing them is not enough when other words point at the
+same person: the corpus shows in how many surroundings a word stands beside a given address or
+number and how many documents have it elsewhere. Its pointwise mutual information with that entity,
+as a share of all information about the entity, says how much the word discloses; words over a
+threshold are generalised, and over a higher one removed, wherever they stand in any text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.llm.units import slices
-from daylake.llm.words import split_words
+from daylake.llm.words import mix, split_words, word_codes
 from daylake.session import stage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,6 +34,9 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 NEAR_WORDS, NEAR_CHARACTERS = 6, 120
 SPANS = "array<struct<kind:string,start:int,end:int>>"
+PLACES = "array<struct<term:string,start:int,end:int>>"
+# a filter of 8 MB: with 5 million terms, one other word in fifty passes it
+FILTER_BITS = 26
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -70,63 +74,135 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _near(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Whole words close to each span, outside of all spans."""
-    taken = sorted((start, end) for _, start, end in spans)
-    out = []
+class _Taken:
+    """The parts of a text that spans cover."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        self.starts, self.ends = [], []
+        for start, end in sorted((start, end) for _, start, end in spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
+
+
+def _bare(text: str, start: int, end: int) -> tuple[int, int]:
+    """The word without punctuation around it."""
+    word = text[start:end]
+    left = len(word) - len(word.lstrip(PUNCTUATION))
+    return start + left, start + max(left, len(word.rstrip(PUNCTUATION)))
+
+
+def _near(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str]]:
+    """(entity, word, surrounding) for whole words close to each span, outside of all spans."""
+    taken = _Taken(spans)
     for kind, start, end in spans:
         entity = kind + ":" + (text[start:end].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:end]))
         left, right = max(0, start - NEAR_CHARACTERS), min(len(text), end + NEAR_CHARACTERS)
         before = [m.span() for m in WORD.finditer(text, left, start) if m.start() > left or left == 0][-NEAR_WORDS:]
         after = [m.span() for m in WORD.finditer(text, end, right) if m.end() < right or right == len(text)][:NEAR_WORDS]
-        beside = [(a, b) for a, b in before + after if not any(s < b and a < e for s, e in taken)]
+        beside = [(a, b) for a, b in before + after if not taken.meets(a, b)]
         context = " ".join(text[a:b] for a, b in beside)
         for a, b in beside:
-            bare = text[a:b].strip(PUNCTUATION)
-            if bare:
-                a += text[a:b].index(bare)
-                out.append({"entity": entity, "term": bare.lower(), "context": context, "start": a, "end": a + len(bare)})
-    return out
+            a, b = _bare(text, a, b)
+            if a < b:
+                yield entity, text[a:b], context
 
 
-def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans = [base_spans(text or "") for text in batch["text"].to_pylist()]
-        near = [_near(text, s) if s else [] for text, s in zip(batch["text"].to_pylist(), spans)]
-        kind = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
-        term = pa.struct({"entity": pa.string(), "term": pa.string(), "context": pa.string(), "start": pa.int32(), "end": pa.int32()})
-        listed = [[dict(zip(("kind", "start", "end"), span)) for span in s] for s in spans]
-        yield pa.RecordBatch.from_arrays(
-            [batch["row"], batch["doc"], pa.array(listed, pa.list_(kind)), pa.array(near, pa.list_(term))], names=["row", "doc", "base", "near"]
-        )
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's (entity, term, context) once; ``texts`` is 1 for the first of an entity and term."""
+    for batch in slices(batches, "text"):
+        rows, firsts = [], []
+        for text in batch["text"].to_pylist():
+            spans = base_spans(text or "")
+            seen = set()
+            for row in dict.fromkeys(_near(text, spans) if spans else ()):
+                pair = row[0], row[1].lower()
+                rows.append(row)
+                firsts.append(pair not in seen)
+                seen.add(pair)
+        entity, word, context = (pa.array([r[i] for r in rows], pa.string()) for i in range(3))
+        yield pa.record_batch({"entity": entity, "term": pc.utf8_lower(word), "context": context, "texts": pa.array(firsts, pa.bool_()).cast(pa.int64())})
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _coded_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, pa.Array, np.ndarray]:
+    """The words of all texts, the term of each distinct word, and the text at every place."""
+    words, starts = split_words(texts, lower=False)
+    words = words.dictionary_encode()
+    terms = pc.utf8_lower(pc.utf8_trim(words.dictionary.cast(pa.string()), PUNCTUATION))
+    return words, terms, np.repeat(np.arange(len(texts)), np.diff(starts))
+
+
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each term."""
     for batch in slices(batches, "text"):
-        words = split_words(batch["text"], lower=False)[0].dictionary_encode()
-        counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-        bare = pc.utf8_lower(pc.utf8_trim(words.dictionary.cast(pa.string()), PUNCTUATION))
-        yield pa.record_batch({"term": bare, "n": pa.array(counts, pa.int64())})
-
-
-def disclosing_terms(near: DataFrame, texts: DataFrame, generalise: float, remove: float, min_contexts: int) -> DataFrame:
-    """(entity, term, kind) for every term that discloses an entity; kind is the action to take."""
-    spark = near.sparkSession
-    contexts = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    joint = contexts.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-    joint = stage(spark, joint.where(F.col("contexts") >= min_contexts), "private_data")
-    counted = texts.select("text").mapInArrow(_word_counts, "term string, n long")
-    terms = counted.groupBy("term").agg(F.sum("n").alias("n_term"))
-    total = F.broadcast(counted.agg(F.sum("n").alias("total")))
-    entities = near.groupBy("entity", "context").count().groupBy("entity").agg(F.sum("count").alias("places"))
-    # one place of an entity has up to two windows of words
-    known = joint.join(terms, "term").join(entities, "entity").withColumn(
-        "n_entity", F.greatest("together", F.col("places") / (2 * NEAR_WORDS))
-    )
-    share = 1 - F.log(F.greatest("n_term", "together") / F.col("together")) / F.log(F.col("total") / F.col("n_entity"))
-    rated = known.join(total).select("entity", "term", share.alias("share"))
-    action = F.when(F.col("share") >= remove, "removed").otherwise("generalised")
-    return rated.where(F.col("share") >= generalise).select("entity", "term", action.alias("kind"))
+        words, terms, text = _coded_terms(batch["text"])
+        terms = terms.dictionary_encode()
+        size = max(1, len(terms.dictionary))
+        pairs = np.unique(text * size + terms.indices.to_numpy()[words.indices.to_numpy()])
+        yield pa.record_batch({"term": terms.dictionary, "n": pa.array(np.bincount(pairs % size, minlength=len(terms.dictionary)), pa.int64())})
+
+
+def disclosing_terms(texts: DataFrame, generalise: float, remove: float, min_contexts: int) -> DataFrame:
+    """(term, kind) for every term that discloses an entity; kind is the action to take.
+
+    A term that stands in c surroundings of an entity and in m texts away from it points at the
+    entity with probability c / (c + m + 1): the one added keeps a single sighting from being proof.
+    """
+    spark = texts.sparkSession
+    near = stage(spark, texts.mapInArrow(_surroundings, "entity string, term string, context string, texts long"), "private_data")
+    contexts = near.groupBy("entity", "term", "context").agg(F.sum("texts").alias("texts"))
+    joint = contexts.groupBy("entity", "term").agg(F.count("*").alias("together"), F.sum("texts").alias("beside")).where(F.col("together") >= min_contexts)
+    counted = texts.mapInArrow(_text_counts, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    total = F.broadcast(texts.agg(F.count("*").alias("total")))
+    known = joint.join(counted, "term").join(entities, "entity").join(total)
+    elsewhere = F.greatest(F.col("n_term") - F.col("beside"), F.lit(0))
+    missing = F.log((F.col("together") + elsewhere + 1) / F.col("together"))
+    share = 1 - missing / F.log(1 + F.col("total") / F.col("n_entity"))
+    rated = known.groupBy("term").agg(F.max(share).alias("share")).where(F.col("share") >= generalise)
+    return rated.select("term", F.when(F.col("share") >= remove, "removed").otherwise("generalised").alias("kind"))
+
+
+def _probes(terms: pa.Array) -> np.ndarray:
+    """Two places in the filter for each term."""
+    codes = mix(word_codes(terms))
+    return np.stack([codes >> np.uint64(64 - FILTER_BITS), codes & np.uint64(2**FILTER_BITS - 1)], 1).astype(np.int64)
+
+
+def _term_filter(terms: DataFrame) -> np.ndarray:
+    """Bits that are set for all ``terms`` and few others; its size does not grow with them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = _probes(batch["term"]).ravel()
+            yield pa.record_batch({"byte": pa.array(at >> 3), "bit": pa.array(1 << (at & 7))})
+
+    held = terms.select("term").mapInArrow(run, "byte long, bit long").groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(2 ** (FILTER_BITS - 3), np.uint8)
+    out[held["byte"].to_numpy()] = held["bits"].to_numpy()
+    return out
+
+
+def _places(texts: pa.Array, spans: list[list[tuple[str, int, int]]], bits: np.ndarray) -> list[list[dict]]:
+    """Where each text has terms that pass the filter, outside of its spans."""
+    words, terms, text = _coded_terms(texts)
+    at = _probes(terms)
+    passed = ((bits[at >> 3] >> (at & 7)) & 1).all(1) & (pc.binary_length(terms).to_numpy() > 0)
+    term_of = dict(zip(words.dictionary.filter(pa.array(passed)).cast(pa.string()).to_pylist(), terms.filter(pa.array(passed)).to_pylist()))
+    out: list[list[dict]] = [[] for _ in spans]
+    for i in np.unique(text[passed[words.indices.to_numpy()]]):
+        whole, taken = texts[int(i)].as_py(), _Taken(spans[i])
+        for match in WORD.finditer(whole):
+            if (term := term_of.get(match[0])) is not None and not taken.meets(*match.span()):
+                start, end = _bare(whole, *match.span())
+                out[i].append({"term": term, "start": start, "end": end})
+    return out
 
 
 def private_spans(
@@ -139,19 +215,32 @@ def private_spans(
 ) -> DataFrame:
     """(doc, base, disclosed) per document; ``doc`` holds the ``carry`` columns.
 
-    ``base`` lists pattern matches (kind, start, end in code points), ``disclosed`` the words near
-    them that disclose the same entity, as ``generalised`` or ``removed``. A word counts only if it
-    stands beside the entity in ``min_contexts`` different surroundings, so copies of one text prove
-    nothing. A null text has no spans.
+    ``base`` lists pattern matches (kind, start, end in code points), ``disclosed`` all other words
+    that disclose an entity found anywhere in ``docs``, as ``generalised`` or ``removed``. A word
+    counts only if it stands beside the entity in ``min_contexts`` different surroundings. A null
+    text has no spans.
     """
     spark = docs.sparkSession
+    terms = stage(spark, disclosing_terms(docs.select(F.col(text_col).alias("text")), generalise, remove, min_contexts), "private_data")
+    bits = _term_filter(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+        place = pa.struct({"term": pa.string(), "start": pa.int32(), "end": pa.int32()})
+        for batch in slices(batches, "text"):
+            spans = [base_spans(text or "") for text in batch["text"].to_pylist()]
+            listed = [[dict(zip(("kind", "start", "end"), x)) for x in s] for s in spans]
+            places = _places(batch["text"], spans, bits)
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["doc"], pa.array(listed, pa.list_(span)), pa.array(places, pa.list_(place))], names=["row", "doc", "base", "places"]
+            )
+
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), F.col(text_col).alias("text"))
-    near_type = "array<struct<entity:string,term:string,context:string,start:int,end:int>>"
     doc_type = rows.schema["doc"].dataType.simpleString()
-    found = stage(spark, rows.mapInArrow(_found, f"row long, doc {doc_type}, base {SPANS}, near {near_type}"), "private_data")
-    near = found.select("row", F.inline("near"))
-    terms = stage(spark, disclosing_terms(near, docs.select(F.col(text_col).alias("text")), generalise, remove, min_contexts), "private_data")
-    marked = near.join(terms, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("kind").alias("kind"))
+    found = stage(spark, rows.mapInArrow(run, f"row long, doc {doc_type}, base {SPANS}, places {PLACES}"), "private_data")
+    # one row for each distinct term of a document
+    placed = found.select("row", F.inline("places")).groupBy("row", "term").agg(F.collect_list(F.struct("start", "end")).alias("at"))
+    marked = placed.join(terms, "term").select("row", "kind", F.inline("at"))
     words = marked.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("disclosed"))
     none = F.from_json(F.lit("[]"), SPANS)
     return found.join(words, "row", "left").select("doc", "base", F.coalesce("disclosed", none).alias("disclosed"))

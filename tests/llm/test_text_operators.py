@@ -63,6 +63,14 @@ def test_a_word_that_always_stands_beside_an_address_is_removed(spark):
     assert "falcon" not in clean[0] and "about" in clean[0] and clean[50] == texts[50]
 
 
+def test_a_disclosing_word_is_masked_far_from_the_address_and_in_other_texts(spark):
+    # made-up texts: a codename beside one address, far from it, and in a text without it
+    texts = [f"note{i} about falcon x@example.org and day{i} {LONG} falcon, left" for i in range(6)] + ["here falcon is alone"] + [LONG + " and about here is alone left"] * 200
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in private_data.sanitise(rows).collect()}
+    assert not any("falcon" in clean[i] for i in range(7)) and LONG in clean[0] and clean[6].startswith("here")
+
+
 def test_quality(docs):
     got = {r.doc_id: r for r in text_quality.with_quality(docs, np.zeros(2**16)).collect()}
     assert got[1].n_words == 100 and got[1].kept and not got[1].base_failed
