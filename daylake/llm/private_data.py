@@ -148,7 +148,7 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.dictionary, "n": pa.array(np.bincount(pairs % size, minlength=len(terms.dictionary)), pa.int64())})
 
 
-def disclosing_terms(texts: DataFrame, generalise: float, remove: float, min_contexts: int) -> DataFrame:
+def disclosing_terms(texts: DataFrame, generalise: float, remove: float) -> DataFrame:
     """(term, kind) for every term that discloses an entity; kind is the action to take.
 
     A term that stands in c surroundings of an entity and in m texts away from it points at the
@@ -157,7 +157,7 @@ def disclosing_terms(texts: DataFrame, generalise: float, remove: float, min_con
     spark = texts.sparkSession
     near = stage(spark, texts.mapInArrow(_surroundings, "entity string, term string, context string, texts long"), "private_data")
     contexts = near.groupBy("entity", "term", "context").agg(F.sum("texts").alias("texts"))
-    joint = contexts.groupBy("entity", "term").agg(F.count("*").alias("together"), F.sum("texts").alias("beside")).where(F.col("together") >= min_contexts)
+    joint = contexts.groupBy("entity", "term").agg(F.count("*").alias("together"), F.sum("texts").alias("beside"))
     counted = texts.mapInArrow(_text_counts, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
     entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = F.broadcast(texts.agg(F.count("*").alias("total")))
@@ -211,17 +211,16 @@ def private_spans(
     text_col: str = "text",
     generalise: float = 0.8,
     remove: float = 0.9,
-    min_contexts: int = 3,
 ) -> DataFrame:
     """(doc, base, disclosed) per document; ``doc`` holds the ``carry`` columns.
 
     ``base`` lists pattern matches (kind, start, end in code points), ``disclosed`` all other words
-    that disclose an entity found anywhere in ``docs``, as ``generalised`` or ``removed``. A word
-    counts only if it stands beside the entity in ``min_contexts`` different surroundings. A null
-    text has no spans.
+    that disclose an entity found anywhere in ``docs``, as ``generalised`` or ``removed``. Equal
+    surroundings of an entity count once, so copies of one text prove nothing more. A null text has
+    no spans.
     """
     spark = docs.sparkSession
-    terms = stage(spark, disclosing_terms(docs.select(F.col(text_col).alias("text")), generalise, remove, min_contexts), "private_data")
+    terms = stage(spark, disclosing_terms(docs.select(F.col(text_col).alias("text")), generalise, remove), "private_data")
     bits = _term_filter(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

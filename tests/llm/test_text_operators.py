@@ -71,6 +71,15 @@ def test_a_disclosing_word_is_masked_far_from_the_address_and_in_other_texts(spa
     assert not any("falcon" in clean[i] for i in range(7)) and LONG in clean[0] and clean[6].startswith("here")
 
 
+def test_a_name_beside_a_rare_address_is_masked_in_every_text(spark):
+    # made-up texts: one address occurs once, another twice; the names also stand far from them
+    texts = [f"write to Quillon x@example.org about it {LONG} then Quillon, left", "here Quillon is alone", "ask Merrow y@example.org today", "or Merrow at y@example.org now"]
+    rows = spark.createDataFrame(list(enumerate(texts + [LONG + " write to about it ask today or at now here is alone then left"] * 300)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in private_data.sanitise(rows).collect()}
+    assert not any(name in clean[i] for i in range(4) for name in ("Quillon", "Merrow"))
+    assert "write to" in clean[0] and LONG in clean[0] and clean[1].endswith("is alone") and clean[50].startswith(LONG)
+
+
 def test_quality(docs):
     got = {r.doc_id: r for r in text_quality.with_quality(docs, np.zeros(2**16)).collect()}
     assert got[1].n_words == 100 and got[1].kept and not got[1].base_failed
