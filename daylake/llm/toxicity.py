@@ -3,7 +3,8 @@
 A linear model adds up single terms. The factorization machine also learns a weight for every
 pair of terms, such as an insult next to the name of a group, through a short vector per term.
 Terms are the words of a text and their first four and five letters, which stand for a stem in
-languages that inflect or compound.
+languages that inflect or compound. All are hashed into a table of 2**18 places. Which places count
+depends only on how often they occur, since a word may say nothing alone and much beside another.
 """
 
 from __future__ import annotations
@@ -17,88 +18,119 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daylake.llm.units import slices
 from daylake.llm.words import mix, split_words, word_codes
-from daylake.session import stage
 
 STEMS = (4, 5)
+TABLE_BITS = 18
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 @dataclass
 class FactorizationMachine:
-    """A score for a set of terms; ``terms`` are sorted hashes, other terms count for nothing."""
+    """A score for a set of places in the table; each has a linear weight, then its factors.
 
-    terms: np.ndarray
+    Places that are not ``known`` count for nothing. A text's places weigh as much together in a
+    long text as in a short one.
+    """
+
+    known: np.ndarray
     bias: float
-    linear: np.ndarray
-    factors: np.ndarray
+    weights: np.ndarray
 
     def scores(self, hits: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-        """Probability per row, from the places in ``terms`` (``hits``) that each ``row`` has."""
-        return 1 / (1 + np.exp(-np.clip(self._sums(hits, row, rows)[0], -30, 30)))
+        """Probability per row, from the places (``hits``) that each ``row`` has."""
+        return _chance(self._sums(hits, row, rows)[0])
 
     def _sums(self, hits, row, rows):
-        total = np.stack([np.bincount(row, v[hits], rows) for v in self.factors.T], 1)
-        squares = np.bincount(row, (self.factors[hits] ** 2).sum(1), rows)
-        pairs = ((total**2).sum(1) - squares) / 2
-        return self.bias + np.bincount(row, self.linear[hits], rows) + pairs, total
-
-    def fit(self, hits: np.ndarray, row: np.ndarray, toxic: np.ndarray, steps: int = 400, rate: float = 0.05, decay: float = 1e-3):
-        """Minimise the mean log loss with Adam over all rows at once."""
-        moments = [np.zeros(2), np.zeros((2, *self.linear.shape)), np.zeros((2, *self.factors.shape))]
+        use = self.known[hits]
+        hits, row = hits[use], row[use]
+        scale = 1 / np.sqrt(np.maximum(np.bincount(row, minlength=rows), 1))
+        at = self.weights[hits]
+        total = np.stack([np.bincount(row, w, rows) for w in at.T], 1) * scale[:, None]
+        squares = np.bincount(row, (at[:, 1:] ** 2).sum(1), rows) * scale**2
+        logit = self.bias + total[:, 0] + ((total[:, 1:] ** 2).sum(1) - squares) / 2
+        return logit, total, scale, hits, row, at
+
+    def fit(self, hits: np.ndarray, starts: np.ndarray, toxic: np.ndarray, rarity: np.ndarray, steps: int = 200, batch: int = 512, rate: float = 0.05, decay: float = 1e-4):
+        """Minimise the log loss with Adam; every fifth row only sets the scale of the scores.
+
+        ``starts`` says where the places of each row begin in ``hits``, ``rarity`` what a place
+        weighs before anything is learnt.
+        """
+        draw = np.random.default_rng(3)
+        tuned = np.arange(len(toxic)) % 5 == 4
+        learnt, order = np.flatnonzero(~tuned), np.empty(0, np.int64)
+        first, second = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        plain = self.weights
         for step in range(1, steps + 1):
-            logit, total = self._sums(hits, row, len(toxic))
-            wrong = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) / len(toxic)
-            each = wrong[row]
-            pulls = each[:, None] * (total[row] - self.factors[hits])
-            slopes = [
-                wrong.sum(),
-                np.bincount(hits, each, len(self.linear)) + decay * self.linear / len(self.linear),
-                np.stack([np.bincount(hits, p, len(self.linear)) for p in pulls.T], 1) + decay * self.factors / len(self.linear),
-            ]
-            moves = []
-            for m, slope in zip(moments, slopes):
-                m[0] = 0.9 * m[0] + 0.1 * slope
-                m[1] = 0.999 * m[1] + 0.001 * slope**2
-                moves.append(rate * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.999**step)) + 1e-8))
-            self.bias -= float(moves[0])
-            self.linear -= moves[1]
-            self.factors -= moves[2]
+            while len(order) < min(batch, len(learnt)):
+                order = np.concatenate([order, draw.permutation(learnt)])
+            rows, order = order[:batch], order[batch:]
+            self.weights = plain * rarity[:, None]
+            logit, total, scale, at, row, held = self._sums(*_chosen(hits, starts, rows), len(rows))
+            wrong = (_chance(logit) - toxic[rows]) / len(rows)
+            pull = (wrong * scale)[row] * rarity[at]
+            slopes = [pull, *(pull * (total[row, i] - held[:, i] * scale[row]) for i in range(1, held.shape[1]))]
+            slope = np.stack([np.bincount(at, x, len(plain)) for x in slopes], 1).astype(np.float32) + np.float32(decay) * plain
+            first += 0.1 * (slope - first)
+            second += 0.001 * (slope**2 - second)
+            plain = plain - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-4)
+            self.bias -= 0.1 * rate * float(wrong.sum())
+        self.weights = plain * rarity[:, None]
+        self._rescale(np.flatnonzero(tuned), hits, starts, toxic)
         return self
 
-
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms of each distinct word (one row each), the distinct word at every place, and its text."""
+    def _rescale(self, rows, hits, starts, toxic):
+        """Platt's scaling: a factor and an offset that make scores of unseen rows probabilities."""
+        bad = toxic[rows].sum()
+        if not 0 < bad < len(rows):
+            return
+        logit = np.concatenate([self._sums(*_chosen(hits, starts, part), len(part))[0] for part in np.array_split(rows, len(rows) // 512 + 1)])
+        goal = np.where(toxic[rows] > 0, (bad + 1) / (bad + 2), 1 / (len(rows) - bad + 2))
+        x, line = np.stack([logit, np.ones(len(rows))], 1), np.array([1.0, 0.0])
+        loss = lambda line: np.logaddexp(0, x @ line).sum() - goal @ (x @ line)
+        for _ in range(50):
+            chance = _chance(x @ line)
+            move = np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + 1e-6 * np.eye(2), x.T @ (chance - goal))
+            while np.abs(move).max() > 1e-9 and loss(line - move) > loss(line):
+                move = move / 2
+            line = line - move
+        if line[0] > 0:
+            self.bias = float(line[0] * self.bias + line[1])
+            self.weights = self.weights * np.array([line[0], *[np.sqrt(line[0])] * (self.weights.shape[1] - 1)], np.float32)
+
+
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
+def _chosen(hits: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of some rows, and which of these rows each belongs to."""
+    sizes = starts[rows + 1] - starts[rows]
+    row = np.repeat(np.arange(len(rows)), sizes)
+    return hits[np.arange(len(row)) + (starts[rows] - np.cumsum(sizes) + sizes)[row]], row
+
+
+def _hits(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which places of the table each text has: places and texts in order of texts, each pair once."""
     words, starts = split_words(texts, lower=False)
     coded = words.dictionary_encode()
     bare = pc.utf8_trim(pc.utf8_lower(coded.dictionary.cast(pa.string())), PUNCTUATION)
     columns = [word_codes(bare), *(mix(word_codes(pc.utf8_slice_codeunits(bare, 0, n)) + np.uint64(n)) for n in STEMS)]
-    return np.stack(columns, 1), coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), np.diff(starts))
-
-
-def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        terms, word, text = _terms(batch["text"])
-        seen = [np.unique(terms[np.unique(word[a:b])]) for a, b in _runs(text, batch.num_rows)]
-        yield pa.record_batch({"toxic": batch["toxic"], "terms": pa.array([s.view(np.int64) for s in seen], pa.list_(pa.int64()))})
+    places = (np.stack(columns, 1) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    size = max(1, len(bare))
+    seen = np.unique(np.repeat(np.arange(len(texts)), np.diff(starts)) * size + coded.indices.to_numpy())
+    pairs = np.unique(((seen // size) << TABLE_BITS)[:, None] + places[seen % size])
+    return pairs & (2**TABLE_BITS - 1), pairs >> TABLE_BITS
 
 
-def _runs(text: np.ndarray, rows: int) -> zip:
-    cuts = np.searchsorted(text, np.arange(rows + 1))
-    return zip(cuts[:-1], cuts[1:])
-
-
-def _hits(known: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which known terms each text has: places in ``known`` and texts, each pair once."""
-    if not len(known):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    terms, word, text = _terms(texts)
-    at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
-    found = known[at] == terms
-    useful = found.any(1)[word]
-    word, text = word[useful], text[useful]
-    pairs = np.unique((text[:, None] * len(known) + at[word])[found[word]])
-    return pairs % len(known), pairs // len(known)
+def _listed_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        hits, text = _hits(batch["text"])
+        ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
+        listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hits, pa.int32()))
+        yield pa.record_batch({"key": batch["key"], "toxic": batch["toxic"], "hits": listed})
 
 
 def fit_toxicity(
@@ -108,68 +140,49 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     sample_rows: int = 20_000,
-    max_terms: int = 4096,
     factors: int = 4,
 ) -> FactorizationMachine:
     """Learn from documents that ``labels`` (id, 0 or 1) marks; null labels and ids are ignored.
 
     At most ``sample_rows`` labelled ids are used, those with the smallest hashes; an id labelled
-    twice counts as toxic if one label says so. The model keeps the ``max_terms`` terms whose
-    share among toxic documents differs most clearly (four standard errors and a factor of two at
-    least) from their share among the others, so neutral words do not add up in long texts. Without documents of
-    both kinds it scores every text alike.
+    twice counts as toxic if one label says so. Places of the table count if at least 5 of these
+    documents and one in 200 have them, whatever their labels. Without documents of both kinds the
+    model scores every text alike.
     """
     spark = docs.sparkSession
     marked = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
     chosen = marked.agg(F.max(label_col).cast("int").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     # bounded by sample_rows
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    sample = stage(spark, texts.select("toxic", "text").mapInArrow(_distinct_terms, "toxic int, terms array<long>"), "toxicity")
-    sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    known = np.empty(0, np.uint64)
-    if bad and good:
-        counted = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-            F.sum("toxic").alias("bad"), F.count("*").alias("n")
-        )
-        share = F.col("n") / (bad + good)
-        among_bad, among_good = F.col("bad") / bad, (F.col("n") - F.col("bad")) / good
-        clear = F.abs(among_bad - among_good) / F.sqrt(share * (1 - share) * (1 / bad + 1 / good))
-        telling = F.greatest(among_bad, among_good) >= 2 * F.least(among_bad, among_good)
-        best = counted.where("n >= 5").where(share < 1).where(telling).select("term", clear.alias("clear")).where("clear >= 4")
-        known = np.array([r.term for r in best.orderBy(F.desc("clear"), "term").limit(max_terms).collect()], np.int64).view(np.uint64)
-        known = np.sort(known)
-    start = np.random.default_rng(3).normal(0, 0.05, (len(known), factors))
+    held = texts.select(F.xxhash64("id", "text").alias("key"), "toxic", "text").mapInArrow(_listed_hits, "key long, toxic int, hits array<int>").toArrow()
+    # the same order in every run, so that the same model is learnt
+    held = held.sort_by("key").combine_chunks()
+    toxic = held["toxic"].to_numpy().astype(float)
+    bad, good = int(toxic.sum()), int((1 - toxic).sum())
+    size = 2**TABLE_BITS
     prior = np.log((bad + 0.5) / (good + 0.5)) if bad + good else -3.0
-    model = FactorizationMachine(known, float(prior), np.zeros(len(known)), start)
-    if not len(known):
+    model = FactorizationMachine(np.zeros(size, bool), float(prior), np.zeros((size, factors + 1), np.float32))
+    if not (bad and good):
         return model
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, ends = batch["terms"].flatten().to_numpy().view(np.uint64), batch["terms"].offsets.to_numpy()
-            at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
-            found = known[at] == flat
-            counts = np.concatenate([[0], np.cumsum(found)])[ends - ends[0]]
-            hits = pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(at[found], pa.int32()))
-            yield pa.record_batch({"toxic": batch["toxic"], "hits": hits})
-
-    held = sample.mapInArrow(places, "toxic int, hits array<int>").toPandas()
-    hits = np.concatenate([np.asarray(h, np.int64) for h in held.hits])
-    return model.fit(hits, np.repeat(np.arange(len(held)), held.hits.map(len)), held.toxic.to_numpy(float))
+    hits = pc.list_flatten(held["hits"]).to_numpy()
+    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(held["hits"]).to_numpy())])
+    often = np.bincount(hits, minlength=size)
+    model.known = often >= max(5, len(toxic) / 200)
+    model.weights[:, 1:] = np.random.default_rng(3).normal(0, 0.05, (size, factors))
+    return model.fit(hits, starts, toxic, np.log(1 + len(toxic) / np.maximum(often, 1)).astype(np.float32))
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
     """``docs`` with a score from 0 to 1 as last column; an own column of that name is replaced.
 
-    A null or empty text has the score of a text without any telling term.
+    A null or empty text has the score of a text without any known term.
     """
     kept = docs.drop(score_col)
     schema = kept.withColumn(score_col, F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits, text = _hits(model.terms, batch[text_col])
+        for batch in slices(batches, text_col):
+            hits, text = _hits(batch[text_col])
             scores = model.scores(hits, text, batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, score_col])
 

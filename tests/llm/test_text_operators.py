@@ -111,6 +111,15 @@ def test_toxicity_learns_pairs(spark, docs):
     assert toxicity.with_toxicity(docs, blank).count() == len(ROWS)
 
 
+def test_toxicity_learns_pairs_of_words_that_say_nothing_alone(spark):
+    # made-up texts: every word is as frequent in toxic texts as in others
+    kinds = [("mild group", 1), ("plain thing", 1), ("mild thing", 0), ("plain group", 0)] * 60
+    rows = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(kinds)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(rows, rows)
+    scores = [r.toxicity for r in toxicity.with_toxicity(rows.limit(4), model).orderBy("doc_id").collect()]
+    assert min(scores[:2]) > 0.7 and max(scores[2:]) < 0.3
+
+
 def test_site_lines(spark, docs):
     rows = spark.createDataFrame([(i, f"own {i}\n Menu \n", "a") for i in range(20)] + [(99, "Menu", None)], "doc_id long, text string, source string")
     got = {r.doc_id: (r.text, r.lines_dropped) for r in site_lines.drop_boilerplate(rows).collect()}
