@@ -32,7 +32,7 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
 
 
 def drop_boilerplate(
-    docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.1, min_pages: int = 10
+    docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.1, min_pages: int = 3
 ) -> DataFrame:
     """``docs`` without each site's boilerplate lines, and ``lines_dropped`` (int) as last column.
 

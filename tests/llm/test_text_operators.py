@@ -127,6 +127,11 @@ def test_site_lines(spark, docs):
     assert site_lines.drop_boilerplate(docs).count() == len(ROWS)
 
 
+def test_a_line_on_every_page_of_a_small_site_is_dropped(spark):
+    rows = spark.createDataFrame([(i, f"own {i}\nMenu", "b") for i in range(4)], "doc_id long, text string, source string")
+    assert {r.text for r in site_lines.drop_boilerplate(rows).collect()} == {f"own {i}" for i in range(4)}
+
+
 def test_exact_copies(docs):
     got = sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in exact_copies.mark_copies(docs, table_bytes=400).collect())
     assert got == [(0, None, 1, True), (1, 1, 1, True), (2, 2, 2, True), (2, 2, 2, True), (3, 3, 2, True), (4, 3, 2, False), (5, 5, 1, True), (6, 6, 1, True)]
