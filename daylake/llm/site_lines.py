@@ -1,7 +1,8 @@
 """Boilerplate lines: what a site repeats on a large share of its pages.
 
 A navigation bar or a licence notice stands on most pages of one site and nowhere else, so the
-share is taken within each site. Everything here is DataFrame functions.
+share is taken within each site. Short lines also recur by chance; a long one does not, so a much
+smaller share marks it. Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -12,38 +13,49 @@ from pyspark.sql import functions as F
 from daylake.session import stage
 
 
+LONG_WORDS = 20
+
+
 def _line_key(line):
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
+def _keyed(line):
+    return F.struct(_line_key(line).alias("line"), (F.size(F.split(F.trim(line), " +")) >= LONG_WORDS).alias("long"))
+
+
+def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float, long_ratio: float, min_pages: int) -> DataFrame:
     """(host, lines): per host, keys of the lines that stand on more than ``ratio`` of its pages.
 
-    A host has at most its mean number of lines per page divided by ``ratio`` such lines, so the
-    lists stay short whatever the number of pages.
+    For lines of ``LONG_WORDS`` words or more the share is ``long_ratio``. Equal pages count as one,
+    so copies of a page do not make its text boilerplate. A host has at most its mean number of
+    lines per page divided by the ratio such lines, so the lists stay short whatever the number of
+    pages.
     """
     pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host is not null")
     filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    lines = pages.select("host", F.explode(F.array_distinct(F.transform(filled, _line_key))).alias("line"))
-    found = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    often = found.join(totals, "host").where(F.col("n") > ratio * F.col("pages"))
+    lines = pages.select("host", F.xxhash64("text").alias("page"), F.explode(F.array_distinct(F.transform(filled, _keyed))).alias("l"))
+    once = lines.select("host", "page", "l.*").distinct()
+    found = once.groupBy("host", "line").agg(F.count("*").alias("n"), F.max("long").alias("long")).where(F.col("n") >= min_pages)
+    totals = pages.select("host", F.xxhash64("text").alias("page")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    share = F.when(F.col("long"), long_ratio).otherwise(ratio)
+    often = found.join(totals, "host").where(F.col("n") > share * F.col("pages"))
     return often.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_boilerplate(
-    docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.1, min_pages: int = 3
+    docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.02, long_ratio: float = 0.005, min_pages: int = 3
 ) -> DataFrame:
     """``docs`` without each site's boilerplate lines, and ``lines_dropped`` (int) as last column.
 
-    A line is dropped from a page when more than ``ratio`` of the site's pages, and ``min_pages``
-    at least, have it (white space around it aside; once per page counts). Every row stays, also
+    A line is dropped from a page when more than ``ratio`` of the site's different pages
+    (``long_ratio`` for a long line), and ``min_pages`` at least, have it (white space around it aside; once per page counts). Every row stays, also
     one whose text becomes empty. Blank lines stay. A null text stays null with 0 lines dropped;
     pages without a host are left as they are. An own column named ``lines_dropped`` is replaced.
     """
     spark = docs.sparkSession
     # a stored table has a known size, from which Spark decides whether to broadcast it
-    often = stage(spark, boilerplate_lines(docs, host_col, text_col, ratio, min_pages), "site_lines")
+    often = stage(spark, boilerplate_lines(docs, host_col, text_col, ratio, long_ratio, min_pages), "site_lines")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(host_col).alias("host"))
     text = F.col("doc")[text_col]
     lines = F.split(text, "\n")

@@ -127,6 +127,14 @@ def test_site_lines(spark, docs):
     assert site_lines.drop_boilerplate(docs).count() == len(ROWS)
 
 
+def test_a_long_passage_on_few_pages_of_a_large_source_is_dropped(spark):
+    # made-up pages: a passage on 1 % of them, a short line on as many, and copies of one page
+    texts = [f"own {i}" + f"\n{LONG}\nShort line" * (i % 100 == 0) for i in range(600)] + ["copied " + LONG] * 20
+    rows = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in site_lines.drop_boilerplate(rows).collect()}
+    assert got[100] == "own 100\nShort line" and got[610] == "copied " + LONG
+
+
 def test_a_line_on_every_page_of_a_small_site_is_dropped(spark):
     rows = spark.createDataFrame([(i, f"own {i}\nMenu", "b") for i in range(4)], "doc_id long, text string, source string")
     assert {r.text for r in site_lines.drop_boilerplate(rows).collect()} == {f"own {i}" for i in range(4)}
