@@ -47,17 +47,15 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])], names=["bucket", "raw", "trusted"])
 
 
-def trusted_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 20_000) -> np.ndarray:
+def trusted_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """Log-likelihood ratio of every bucket, trusted against all texts.
 
-    ``trusted`` lists ids of trusted documents; at most ``sample_rows`` of them are used, those
-    with the smallest hashes. The counts of all texts cover every document. Without trusted texts
-    all ratios are 0.
+    ``trusted`` lists ids of trusted documents. Both counts cover every document they stand for.
+    Without trusted texts all ratios are 0.
     """
-    ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # bounded by sample_rows
-    marked = texts.join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "id", "left")
+    marked = texts.join(ids.withColumn("trusted", F.lit(True)), "id", "left")
     counted = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
         _gram_counts, "bucket long, raw long, trusted long"
     )

@@ -87,6 +87,15 @@ def test_quality(docs):
     assert text_quality.trusted_weights(docs, docs.limit(0)).any() == np.False_
 
 
+def test_every_trusted_document_counts(spark):
+    # made-up texts: of many trusted documents, the one with the largest hash has a word of its own
+    ids = spark.range(20_001).withColumnRenamed("id", "doc_id")
+    last = ids.selectExpr("max_by(doc_id, xxhash64(doc_id))").first()[0]
+    rows = ids.selectExpr("doc_id", f"if(doc_id = {last}, repeat('telling ', 1000), 'plain') text")
+    weights = text_quality.trusted_weights(rows, rows)
+    assert text_quality.with_quality(rows.where(f"doc_id = {last}"), weights).first().likeness > 0
+
+
 def test_mix_keeps_every_row_and_stays_within_a_block(spark, docs):
     assert source_mix.mix_sources(docs).count() == len(ROWS)
     weights = {"a": 5.0, "b": 3.0, "c": 2.0}
