@@ -85,11 +85,18 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _counted(refs: pa.Array, texts: np.ndarray, anchors: np.ndarray, name: str, hashes: np.ndarray) -> pa.RecordBatch:
+    """One row for all equal hashes of a text, with their number, so that "ha ha ha ..." is not a row per word."""
+    _, first, n = np.unique(mix(hashes + texts.astype(np.uint64) * ODD), return_index=True, return_counts=True)
+    columns = {"ref": refs.take(pa.array(texts[first])), "anchor": _signed(anchors[first]), name: _signed(hashes[first])}
+    return pa.record_batch({**columns, "n": pa.array(n, pa.int64())})
+
+
 def _anchors(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = Passages(batch["text"], width)
-            yield pa.record_batch({"ref": batch["ref"].take(pa.array(found.text)), "anchor": _signed(found.anchor), "extent": _signed(found.extent)})
+            yield _counted(batch["ref"], found.text, found.anchor, "extent", found.extent)
 
     return run
 
@@ -99,9 +106,7 @@ def _opened(width: int):
         for batch in slices(batches, "text"):
             found = Passages(batch["text"], width)
             extent, at = found.passages(_listed(batch["open"], found.text, found.extent))
-            yield pa.record_batch(
-                {"ref": batch["ref"].take(pa.array(found.text[extent])), "anchor": _signed(found.anchor[extent]), "passage": _signed(found.stretch(at, at + width))}
-            )
+            yield _counted(batch["ref"], found.text[extent], found.anchor[extent], "passage", found.stretch(at, at + width))
 
     return run
 
@@ -143,20 +148,20 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("ref")
     )
-    found = texts.select("ref", "text").mapInArrow(_anchors(width), "ref long, anchor long, extent long")
+    found = texts.select("ref", "text").mapInArrow(_anchors(width), "ref long, anchor long, extent long, n long")
     found = stage(spark, found, "passage_anchors")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("extent") != F.max("extent")).alias("differ")).where("n > 1")
+    shared = found.groupBy("anchor").agg(F.sum("n").alias("n"), (F.min("extent") != F.max("extent")).alias("differ")).where("n > 1")
     met = stage(spark, found.join(shared.drop("n").hint("merge"), "anchor"), "passage_anchors")
-    extents = met.groupBy("anchor", "extent").agg(F.count("*").alias("n"), F.min("ref").alias("opener"))
-    marks = met.join(extents, ["anchor", "extent"]).where("n > 1 or differ").groupBy("ref").agg(
+    extents = met.groupBy("anchor", "extent").agg(F.sum("n").alias("n"), F.min("ref").alias("opener"))
+    marks = met.drop("n").join(extents, ["anchor", "extent"]).where("n > 1 or differ").groupBy("ref").agg(
         F.collect_set(F.when(F.col("n") > 1, F.col("extent"))).alias("whole"),
         F.collect_set(F.when(F.col("differ") & (F.col("ref") == F.col("opener")), F.col("extent"))).alias("open"),
     )
     marks = stage(spark, marks, "passage_marks")
     # both joins below take the texts from one shuffle
     opened = texts.join(marks.where(F.size("open") > 0).select("ref", "open").hint("merge"), "ref")
-    opened = opened.mapInArrow(_opened(width), "ref long, anchor long, passage long")
-    again = opened.groupBy("anchor", "passage").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    opened = opened.mapInArrow(_opened(width), "ref long, anchor long, passage long, n long")
+    again = opened.groupBy("anchor", "passage").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
     passages = opened.join(again, ["anchor", "passage"]).groupBy("ref").agg(F.collect_set("passage").alias("passages"))
     marked = texts.join(marks.select("ref", "whole").join(passages, "ref", "left").hint("merge"), "ref", "left")
     schema = f"doc {texts.schema['doc'].dataType.simpleString()}, text string, n_words long, n_removed long"
