@@ -2,9 +2,9 @@
 
 Patterns find addresses and numbers. Removing them is not enough when other words point at the
 same person: the corpus shows in how many surroundings a word stands beside a given address or
-number and how many documents have it elsewhere. Its pointwise mutual information with that entity,
-as a share of all information about the entity, says how much the word discloses; words over a
-threshold are generalised, and over a higher one removed, wherever they stand in any text.
+number and how many documents have it elsewhere. Together they estimate how likely the word points
+at that entity, whatever the size of the corpus; words over a threshold are generalised, and over a
+higher one removed, wherever they stand in any text.
 """
 
 from __future__ import annotations
@@ -153,20 +153,17 @@ def disclosing_terms(texts: DataFrame, generalise: float, remove: float) -> Data
 
     A term that stands in c surroundings of an entity and in m texts away from it points at the
     entity with probability c / (c + m + 1): the one added keeps a single sighting from being proof.
+    Texts that have neither do not matter.
     """
     spark = texts.sparkSession
     near = stage(spark, texts.mapInArrow(_surroundings, "entity string, term string, context string, texts long"), "private_data")
     contexts = near.groupBy("entity", "term", "context").agg(F.sum("texts").alias("texts"))
     joint = contexts.groupBy("entity", "term").agg(F.count("*").alias("together"), F.sum("texts").alias("beside"))
     counted = texts.mapInArrow(_text_counts, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = F.broadcast(texts.agg(F.count("*").alias("total")))
-    known = joint.join(counted, "term").join(entities, "entity").join(total)
     elsewhere = F.greatest(F.col("n_term") - F.col("beside"), F.lit(0))
-    missing = F.log((F.col("together") + elsewhere + 1) / F.col("together"))
-    share = 1 - missing / F.log(1 + F.col("total") / F.col("n_entity"))
-    rated = known.groupBy("term").agg(F.max(share).alias("share")).where(F.col("share") >= generalise)
-    return rated.select("term", F.when(F.col("share") >= remove, "removed").otherwise("generalised").alias("kind"))
+    chance = F.col("together") / (F.col("together") + elsewhere + 1)
+    rated = joint.join(counted, "term").groupBy("term").agg(F.max(chance).alias("chance")).where(F.col("chance") >= generalise)
+    return rated.select("term", F.when(F.col("chance") >= remove, "removed").otherwise("generalised").alias("kind"))
 
 
 def _probes(terms: pa.Array) -> np.ndarray:
@@ -209,15 +206,16 @@ def private_spans(
     docs: DataFrame,
     carry: list[str],
     text_col: str = "text",
-    generalise: float = 0.8,
-    remove: float = 0.9,
+    generalise: float = 0.25,
+    remove: float = 0.6,
 ) -> DataFrame:
     """(doc, base, disclosed) per document; ``doc`` holds the ``carry`` columns.
 
     ``base`` lists pattern matches (kind, start, end in code points), ``disclosed`` all other words
-    that disclose an entity found anywhere in ``docs``, as ``generalised`` or ``removed``. Equal
-    surroundings of an entity count once, so copies of one text prove nothing more. A null text has
-    no spans.
+    that disclose an entity found anywhere in ``docs``, as ``generalised`` or ``removed``: those that
+    point at it with these probabilities at least. Equal surroundings of an entity count once, so
+    copies of one text, repeated rows included, prove nothing more. A null text has no spans, and an
+    empty table gives an empty one.
     """
     spark = docs.sparkSession
     terms = stage(spark, disclosing_terms(docs.select(F.col(text_col).alias("text")), generalise, remove), "private_data")

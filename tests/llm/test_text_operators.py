@@ -51,7 +51,9 @@ def test_linked_pairs_connect_like_brute_force():
 def test_private_data(docs):
     spans = {r.doc.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in private_data.private_spans(docs, ["doc_id"]).collect()}
     assert spans[6] == [("email", 5, 20)] and not spans[3]
-    clean = {r.doc_id: r.text for r in private_data.sanitise(docs).collect()}
+    # other texts show that the words beside the address are everyday ones
+    everyday = docs.sparkSession.createDataFrame([(10 + i, "Mail it now", "a", "x") for i in range(5)], docs.schema)
+    clean = {r.doc_id: r.text for r in private_data.sanitise(docs.union(everyday)).collect()}
     assert clean[6] == "Mail [EMAIL] now" and clean[3] is None
 
 
@@ -220,3 +222,24 @@ def test_chunks_find_the_best_score_of_a_unigram_model(spark, tmp_path):
 def test_pieces_of_an_empty_table(spark, docs):
     assert pieces.with_pieces(docs.limit(0), MODEL).columns == [*docs.columns, "piece_ids"]
     assert pieces.with_pieces(docs.limit(0), MODEL).count() == 0
+
+
+def test_masking_does_not_depend_on_the_number_of_other_texts(spark):
+    # made-up texts: one name stands beside an address once and in five other texts, one only beside an address
+    texts = ["write to Quillon x@example.org today"] + [f"here Quillon went {i}" for i in range(5)] + ["or Merrow at y@example.org now"]
+    others = [LONG + " write to today here went or at now"]
+    masked = []
+    for n in (30, 3000):
+        rows = spark.createDataFrame(list(enumerate(texts + others * n)), "doc_id long, text string")
+        masked.append({r.doc_id: r.text for r in private_data.sanitise(rows).where("doc_id < 7").collect()})
+    assert masked[0] == masked[1] and "Quillon" in masked[0][0] and "Merrow" not in masked[0][6]
+
+
+def test_one_page_keeps_a_repeated_line_and_blank_lines_stay(spark):
+    # made-up pages with Windows line ends
+    texts = [f"own {i}\r\n\r\nshared words of the site\r\n \r\nmore {i}\r" for i in range(12)]
+    rows = spark.createDataFrame([(i, "s", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    every = [r.text for r in site_lines.drop_boilerplate(rows).collect()]
+    assert all("shared" not in t and t.count("\n") == 3 for t in every)
+    once = [r.text for r in site_lines.drop_boilerplate(rows, keep_first=True).collect()]
+    assert sum("shared" in t for t in once) == 1 and set(once) - set(texts) == {t for t in once if "shared" not in t}
