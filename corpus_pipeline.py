@@ -28,8 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that their source repeats on many pages."""
-    cleaned = drop_boilerplate(docs)
+    """All documents; a line that their source repeats on many pages stays on one of them.
+
+    The near duplicates that follow then still find one document with the whole of a shared passage.
+    """
+    cleaned = drop_boilerplate(docs, keep_first=True)
     length = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
