@@ -7,6 +7,8 @@ coercion rules can tell ``12.7`` (truncated to 12) from ``"12.7"`` (not an integ
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ CANDLE_PRICE_FIELDS = ["close", "high", "low", "open", "volumefrom", "volumeto"]
 CANDLE_LABEL_FIELDS = ["conversionType", "conversionSymbol"]
 CANDLE_FIELDS = ["time", *CANDLE_PRICE_FIELDS, *CANDLE_LABEL_FIELDS]
 
+# Text view of the label fields: a JSON number keeps the digits it was written with (``1861.0``).
+LABEL = "struct<" + ",".join(f"{f}:string" for f in CANDLE_LABEL_FIELDS) + ">"
+LABEL_VIEW = f"struct<Data:struct<Data:array<{LABEL}>>>"
+
 OK, EMPTY, ERROR, FORMAT_ERROR = "ok", "empty", "error", "format_error"
 
 
@@ -89,17 +95,24 @@ def fail_on_bad(statused: DataFrame) -> DataFrame:
     return statused.withColumn("status", F.when(bad, F.raise_error(reason)).otherwise(F.col("status")))
 
 
-def exploded_records(statused: DataFrame) -> DataFrame:
+def exploded_records(statused: DataFrame, keep: Sequence[str] = (), outer: bool = False) -> DataFrame:
     """One row per element of ``Data.Data`` of ok responses, with its 0-based position.
 
     Other responses explode to nothing inside the generator instead of being filtered out,
-    so the optimizer has no filter to push below the parse and cannot parse twice.
+    so the optimizer has no filter to push below the parse and cannot parse twice. With
+    ``outer`` they give one row with a null position. ``keep`` names columns to carry along.
     """
-    arr = F.when(F.col("status") == OK, F.col("data_rows"))
-    return statused.select("request_id", "pair", "fetched_at", F.posexplode(arr).alias("position", "rec"))
+    # a list with anything but objects has no such view, so there each record is read on its own
+    texts = F.from_json("payload", "struct<Data:struct<Data:array<string>>>")["Data"]["Data"]
+    one_by_one = F.transform(texts, lambda t: F.from_json(t, LABEL))
+    labels = F.coalesce(F.from_json("payload", LABEL_VIEW)["Data"]["Data"], one_by_one, F.array().cast(f"array<{LABEL}>"))
+    arr = F.when(F.col("status") == OK, F.arrays_zip(F.col("data_rows").alias("rec"), labels.alias("labels")))
+    explode = F.posexplode_outer if outer else F.posexplode
+    rows = statused.select("request_id", "pair", "fetched_at", *keep, explode(arr).alias("position", "z"))
+    return rows.select("request_id", "pair", "fetched_at", *keep, "position", F.col("z.rec").alias("rec"), F.col("z.labels").alias("labels"))
 
 
-def typed_records(exploded: DataFrame) -> DataFrame:
+def typed_records(exploded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Coerce each loose record into the nine candle fields, never dropping a record."""
     r = F.col("rec")
     numeric = ["time", *CANDLE_PRICE_FIELDS]
@@ -107,16 +120,31 @@ def typed_records(exploded: DataFrame) -> DataFrame:
     parts = exploded.select(
         "request_id",
         "pair",
+        *keep,
         "position",
+        "labels",
         *[_get(r, f"$.{f}").alias(f"v_{f}") for f in CANDLE_FIELDS],
     ).select("*", *[F.to_json(F.col(f"v_{f}")).alias(f"j_{f}") for f in numeric])
     cols = [json_long(F.col("v_time"), F.col("j_time")).alias("time")]
     cols += [json_double(F.col(f"v_{f}"), F.col(f"j_{f}")).alias(f) for f in CANDLE_PRICE_FIELDS]
-    cols += [json_text(F.col(f"v_{f}")).alias(f) for f in CANDLE_LABEL_FIELDS]
-    out = parts.select("request_id", "pair", F.col("position").cast("int").alias("position"), *cols)
+    cols += [F.coalesce(F.col("labels")[f], json_text(F.col(f"v_{f}"))).alias(f) for f in CANDLE_LABEL_FIELDS]
+    out = parts.select("request_id", "pair", *keep, F.col("position").cast("int").alias("position"), *cols)
     return out.withColumn("fecha", epoch_date("time"))
 
 
+def batch_records_of(landed: DataFrame, strict: bool = False) -> DataFrame:
+    """Everything a load needs from a landed batch: typed records with their response's status.
+
+    A response without records gives one row with a null ``position``. With ``strict`` the job fails on
+    the first error or malformed response.
+    """
+    statused = with_status(once_per_request(landed))
+    if strict:
+        statused = fail_on_bad(statused)
+    keep = ["fetched_at", "status", "message", "records"]
+    return typed_records(exploded_records(statused, keep[1:], outer=True), keep)
+
+
 def candle_records_of(landed: DataFrame, strict: bool = False) -> DataFrame:
     """Typed candle rows of every ok response, one per record, with request id and position.
 

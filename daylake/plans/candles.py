@@ -24,16 +24,18 @@ from pyspark.sql.types import (
 )
 
 from daylake.functions.periods import week_start
+from daylake.operators.merge import merge_keyed
 from daylake.operators.price_payloads import (
     ERROR,
     FORMAT_ERROR,
+    batch_records_of,
     candle_records_of,
     extra_keys_of,
     once_per_request,
     with_status,
 )
 from daylake.operators.sink import replace_partitions
-from daylake.session import run_dir, use_utc
+from daylake.session import run_dir, stage, use_utc
 from daylake.sources.stored import read_stored
 from daylake.sources.tables import read_table
 
@@ -47,6 +49,10 @@ SILVER_SCHEMA = StructType(
     [StructField("pair", StringType()), StructField("fecha", DateType())]
     + [StructField(f, DoubleType()) for f in ["precio_cierre", "maximo", "minimo", "volumen_btc"]]
 )
+FAILURE_SCHEMA = StructType(
+    [StructField("request_id", LongType()), StructField("pair", StringType()), StructField("fetched_on", DateType())]
+    + [StructField(f, StringType()) for f in ["status", "message"]]
+)
 # Silver column names for the bronze fields they come from.
 SILVER_NAMES = {"close": "precio_cierre", "high": "maximo", "low": "minimo", "volumefrom": "volumen_btc"}
 
@@ -77,18 +83,16 @@ def batch_candles(records: DataFrame) -> DataFrame:
     return records.where(F.col("fecha").isNotNull())
 
 
+def _daily_winners(records: DataFrame) -> DataFrame:
+    """Per pair and day, the silver values and request id of the record with greatest (time, request_id, position)."""
+    values = F.struct(*[F.col(k).alias(v) for k, v in SILVER_NAMES.items()], "request_id")
+    winner = F.max_by(values, F.struct("time", "request_id", "position"))
+    return batch_candles(records).groupBy("pair", "fecha").agg(winner.alias("w")).select("pair", "fecha", "w.*")
+
+
 def silver_candles(records: DataFrame) -> DataFrame:
-    """One candle per pair and day: the record with greatest (time, request_id, position)."""
-    winner = F.max_by(
-        F.struct(*[F.col(k).alias(v) for k, v in SILVER_NAMES.items()]),
-        F.struct("time", "request_id", "position"),
-    )
-    return (
-        batch_candles(records)
-        .groupBy("pair", "fecha")
-        .agg(winner.alias("w"))
-        .select("pair", "fecha", *[F.col(f"w.{v}").alias(v) for v in SILVER_NAMES.values()])
-    )
+    """One candle per pair and day: the record with the greatest (time, request_id, position)."""
+    return _daily_winners(records).drop("request_id")
 
 
 # --- loads ---------------------------------------------------------------------------------
@@ -100,10 +104,25 @@ class CandleLoad:
     failed: DataFrame
 
 
-def failed_responses(landed: DataFrame) -> DataFrame:
-    """Landed responses that are API errors or malformed, with their messages."""
-    s = with_status(once_per_request(landed))
-    return s.where(F.col("status").isin(ERROR, FORMAT_ERROR)).select("request_id", "pair", "status", "message")
+def parsed_batch(landed: DataFrame, strict: bool = False) -> DataFrame:
+    """The typed records of a landed batch, parsed once and stored for everything built from them."""
+    return stage(landed.sparkSession, batch_records_of(landed, strict), "candle_batch")
+
+
+def failed_responses(batch: DataFrame) -> DataFrame:
+    """Responses of a parsed batch that are API errors or malformed, with their messages."""
+    failed = batch.where(F.col("status").isin(ERROR, FORMAT_ERROR))
+    return failed.select("request_id", "pair", F.to_date("fetched_at").alias("fetched_on"), "status", "message")
+
+
+def write_bronze(batch: DataFrame, path: str) -> int:
+    """Replace the (pair, day) partitions of candle bronze that a parsed batch has records for."""
+    return replace_partitions(batch_candles(batch).select(*BRONZE_SCHEMA.fieldNames()), path, ["pair", "fecha"], many_small=True)
+
+
+def write_silver(batch: DataFrame, path: str) -> int:
+    """Replace the silver (pair, day) partitions that a parsed batch has records for."""
+    return replace_partitions(silver_candles(batch), path, ["pair", "fecha"], many_small=True)
 
 
 def load_candle_bronze(landed: DataFrame, bronze_path: str, strict: bool = False) -> CandleLoad:
@@ -112,19 +131,42 @@ def load_candle_bronze(landed: DataFrame, bronze_path: str, strict: bool = False
     Failed responses add nothing and are returned in ``failed``; with ``strict`` the first one
     fails the job before anything is written.
     """
-    records = batch_candles(candle_records_of(landed, strict))
-    rows = replace_partitions(
-        records.select(*BRONZE_SCHEMA.fieldNames()), bronze_path, ["pair", "fecha"], many_small=True
-    )
-    return CandleLoad(rows, failed_responses(landed))
+    batch = parsed_batch(landed, strict)
+    return CandleLoad(write_bronze(batch, bronze_path), failed_responses(batch))
 
 
 def load_candle_silver(landed: DataFrame, silver_path: str, strict: bool = False) -> CandleLoad:
     """Replace the silver (pair, day) partitions built from the same landed batch."""
-    rows = replace_partitions(
-        silver_candles(candle_records_of(landed, strict)), silver_path, ["pair", "fecha"], many_small=True
+    batch = parsed_batch(landed, strict)
+    return CandleLoad(write_silver(batch, silver_path), failed_responses(batch))
+
+
+def load_candles(landed: DataFrame, bronze_path: str, silver_path: str, failures_path: str, strict: bool = False) -> DataFrame:
+    """Write bronze, silver and the failed responses of one landed batch, which is parsed once.
+
+    Returns a row per response: its records, how many went to bronze, how many have no day, and how
+    many silver rows come from it. Failures are kept by request id, so running a batch again changes
+    no table.
+    """
+    batch = parsed_batch(landed, strict)
+    write_bronze(batch, bronze_path)
+    write_silver(batch, silver_path)
+    merge_keyed(landed.sparkSession, failed_responses(batch), failures_path, FAILURE_SCHEMA, ["request_id"], "fetched_on")
+    dated = F.col("fecha").isNotNull()
+    each = batch.groupBy("request_id", "pair", "status", "records").agg(
+        F.count_if(dated).cast("int").alias("bronze_rows"), F.count_if(F.col("position").isNotNull() & ~dated).cast("int").alias("undated_rows")
     )
-    return CandleLoad(rows, failed_responses(landed))
+    won = _daily_winners(batch).groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("silver_rows"))
+    return each.join(won, "request_id", "left").select(*each.columns, F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"))
+
+
+def candle_load(spark: SparkSession, root: str) -> DataFrame:
+    """The whole candle ingestion on the landed batch, over stored history: what each response contributed."""
+    use_utc(spark)
+    base = run_dir(spark, "candle_load")
+    history = read_table(spark, root, "candle_history").select(*BRONZE_SCHEMA.fieldNames())
+    replace_partitions(history, f"{base}/bronze", ["pair", "fecha"], many_small=True)
+    return load_candles(read_table(spark, root, "price_responses"), f"{base}/bronze", f"{base}/silver", f"{base}/failures")
 
 
 def candle_bronze_load(spark: SparkSession, root: str) -> DataFrame:
@@ -358,7 +400,8 @@ CORRELATION_SCHEMA = "pair_a string, pair_b string, days int, correlation double
 
 def _block_correlations(min_days: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        wide = pdf.pivot_table(index="fecha", columns="pair", values="r", aggfunc="first")
+        wide = pdf.pivot(index="fecha", columns="pair", values="r")
+        held = pdf.assign(r=1).pivot(index="fecha", columns="pair", values="r").notna()  # a NaN return is one too
         blocks = pdf.drop_duplicates("pair").set_index("pair")["block"]
         lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
         left = sorted(p for p in wide.columns if blocks[p] == lo)
@@ -371,7 +414,7 @@ def _block_correlations(min_days: int):
                     continue
                 pa, pb = (a, b) if a < b else (b, a)
                 xb = wide[b].to_numpy()
-                m = ~np.isnan(xa) & ~np.isnan(xb)
+                m = (held[a] & held[b]).to_numpy()
                 n = int(m.sum())
                 if n < min_days:
                     continue
@@ -396,7 +439,7 @@ def return_correlation_of(silver: DataFrame, min_days: int = 30, block_size: int
     with the square of the number of pairs, which is what the report asks for, but no task
     holds more than two blocks' daily series, and no per-day join of all pairs is formed.
     """
-    r = daily_returns_of(silver).where(F.col("simple_return").isNotNull() & ~F.isnan("simple_return"))
+    r = daily_returns_of(silver).where(F.col("simple_return").isNotNull())
     r = r.select("pair", F.unix_date("fecha").alias("fecha"), F.col("simple_return").alias("r"))
     pairs = r.select("pair").distinct().count()
     blocks = max(1, -(-pairs // block_size))

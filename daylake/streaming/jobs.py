@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daylake.functions.periods import floor_time
+from daylake.operators.merge import merge_keyed
 from daylake.operators.price_payloads import ERROR, FORMAT_ERROR, with_status, candle_records_of
 from daylake.operators.readings import sensor_readings
 from daylake.operators.series_payloads import KNOWN_FIELDS, known_field_rows, with_time_choice
@@ -46,41 +47,6 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def merge_keyed(
-    spark: SparkSession,
-    batch: DataFrame,
-    table: str,
-    schema: StructType,
-    keys: Sequence[str],
-    partition: str,
-    order: Sequence[str] | None = None,
-) -> None:
-    """Merge a micro-batch into a keyed Parquet table partitioned by ``partition``.
-
-    With ``order``, a key keeps the row with the greatest order values among the stored row
-    and the batch; without it, batch rows replace stored rows of the same key. Only the
-    partitions the batch touches are read and rewritten; the merged partitions are staged
-    before they replace the stored ones, so the table is never read and overwritten at once.
-    """
-    cols = schema.fieldNames()
-    # Staged, so the batch is computed once, and its few partition values prune the stored table.
-    batch = stage(spark, batch.select(*cols), "stream_batch")
-    touched = [row[0] for row in batch.select(partition).where(F.col(partition).isNotNull()).distinct().collect()]
-    if path_exists(spark, table):
-        current = spark.read.schema(schema).parquet(table).select(*cols).where(F.col(partition).isin(touched))
-    else:
-        current = spark.createDataFrame([], schema)
-    if order:
-        both = current.unionByName(batch)
-        merged = both.groupBy(*keys).agg(
-            F.max_by(F.struct(*[c for c in cols if c not in keys]), F.struct(*order)).alias("m")
-        ).select(*keys, "m.*").select(*cols)
-    else:
-        merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    staged = stage(spark, merged, "stream_merge")
-    replace_partitions(staged, table, partition)
-
-
 # --- appending jobs ------------------------------------------------------------------------
 
 

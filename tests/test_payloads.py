@@ -10,7 +10,7 @@ import pytest
 from daylake.operators.price_payloads import candle_records_of, fail_on_bad, with_status
 from daylake.operators.series_payloads import known_field_rows, points_long, points_of
 from daylake.plans.candles import silver_candles
-from daylake.plans.series import backfill_queries_of, wide_columns, wide_rows
+from daylake.plans.series import backfill_queries_of, load_wide
 
 CANDLES = {"Response": "Success", "Data": {"Data": [
     {"time": 1704067200, "close": 100.5, "high": 110, "low": 90, "open": 95, "volumefrom": 2,
@@ -145,13 +145,28 @@ def test_a_far_time_keeps_its_day(spark):
     assert [r.d for r in days.collect()] == ["+55969-09-28", "1969-12-31", None]
 
 
-def test_wide_columns_keep_plain_times_and_clashing_names(spark, tmp_path):
-    payload = {"series": [{"name": "W", "columns": ["_time", "time", "Date", "value"], "values": [["2024-01-05T10:00:00Z", "later", "x", 1]]}]}
-    landed = _series(spark, [payload])
-    columns = wide_columns(landed)
-    assert columns == {"Date__1": "Date", "measurement": "measurement", "time": "time", "value": "value"}
-    row = wide_rows(landed, columns).first()
-    assert (row["Date__1"], row["time"], str(row["date"])) == ("x", "later", "2024-01-05")
+def test_wide_columns_stay_the_same_from_batch_to_batch(spark, scratch):
+    # made-up responses: a later batch brings a field that differs in case only, and one named like an added column
+    first = {"series": [{"name": "W", "columns": ["_time", "time", "value"], "values": [["2024-01-05T10:00:00Z", "later", 1]]}]}
+    second = {"series": [{"columns": ["_time", "Date", "Value"], "values": [["2024-01-06T10:00:00Z", "x", 2]]}]}
+    load_wide(_series(spark, [first]), f"{scratch}/bronze", f"{scratch}/register")
+    load = load_wide(_series(spark, [second]), f"{scratch}/bronze", f"{scratch}/register")
+    assert load.columns == ["Date__1", "Value__1", "measurement", "time", "value"]
+    again = load_wide(_series(spark, [first]), f"{scratch}/bronze", f"{scratch}/register")
+    assert again.columns == load.columns
+    schema = "Date__1 string, Value__1 string, time string, value string, date date"
+    rows = spark.read.schema(schema).parquet(f"{scratch}/bronze").orderBy("date").collect()
+    assert [tuple(r)[:4] for r in rows] == [(None, None, "later", "1"), ("x", "2", None, None)]
+
+
+def test_labels_keep_the_digits_they_came_with(spark):
+    from daylake.operators.price_payloads import candle_records_of
+
+    record = '{"time": 86400, "conversionType": 1861.0, "conversionSymbol": {"a": 1.5}}'
+    body = '{"Response": "Success", "Data": {"Data": [%s, 7, {"conversionType": ""}]}}' % record
+    landed = spark.createDataFrame([(1, "A-B", None, body)], "request_id long, pair string, fetched_at timestamp, payload string")
+    rows = candle_records_of(landed).orderBy("position").collect()
+    assert [(r.conversionType, r.conversionSymbol) for r in rows] == [("1861.0", '{"a":1.5}'), (None, None), ("", None)]
 
 
 def test_backfill_queries_fill_what_no_fetch_covered(spark):

@@ -42,6 +42,7 @@ REPORTS = {
     "price_extra_keys": candles.price_extra_keys,
     "candle_bronze_load": candles.candle_bronze_load,
     "candle_silver_load": candles.candle_silver_load,
+    "candle_load": candles.candle_load,
     "candle_daily_returns": candles.candle_daily_returns,
     "candle_moving_average_7d": candles.candle_moving_average_7d,
     "candle_volatility_30d": candles.candle_volatility_30d,
@@ -56,6 +57,8 @@ REPORTS = {
     "series_field_inventory": series.series_field_inventory,
     "series_time_audit": series.series_time_audit,
     "series_bronze_known_fields": series.series_bronze_known_fields,
+    "series_bronze_merge": series.series_bronze_merge,
+    "electricity_silver_refresh": series.electricity_silver_refresh,
     "series_late_points": series.series_late_points,
     "series_backfill_queries": series.series_backfill_queries,
     "series_bronze_replay": series.series_bronze_replay,
