@@ -62,7 +62,7 @@ def mix_sources(
     weights: DataFrame | None = None,
     power: float = 0.5,
     block: int = 16,
-    slots: int = 1000,
+    slots: int = 8000,
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
@@ -72,11 +72,11 @@ def mix_sources(
     ``weights`` (source, weight) gives target weights; without it, or for a source it lacks or
     gives no positive weight, the weight is the source's number of documents to the power
     ``power``. They are rounded to whole blocks of ``block`` documents in a round of ``slots``
-    blocks. Every row gets exactly one place: when a source has no more blocks, its slots stay
+    blocks, one at least for every source (with more sources than slots, of four blocks per source); the rounding
+    is the same in every round. An empty table stays empty. Every row gets exactly one place: when a source has no more blocks, its slots stay
     empty and the others go on in their proportions. A null source is a source of its own.
     Within a source, rows are spread by a hash of id and text; equal rows are interchangeable.
-    Own columns named ``mix_slot`` or ``mix_place`` are replaced. Raises ValueError for more
-    sources than ``slots``.
+    Own columns named ``mix_slot`` or ``mix_place`` are replaced.
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c not in ("mix_slot", "mix_place")]
@@ -87,15 +87,18 @@ def mix_sources(
         F.xxhash64(id_col, text_col).alias("h"),
     )
     counts = stage(spark, rows.groupBy("source").agg(F.count("*").alias("n")), "source_mix")
-    if (found := counts.count()) > slots:
-        raise ValueError(f"{found} sources do not fit into rounds of {slots} blocks")
+    sources = counts.count()
+    if not sources:
+        zero = F.lit(0).cast("long")
+        return docs.select(*[F.col(f"`{c}`") for c in columns], zero.alias("mix_slot"), zero.alias("mix_place"))
+    slots = slots if sources <= slots else 4 * sources
     target = counts.withColumn("weight", F.pow("n", F.lit(power)))
     if weights is not None:
         own = weights.select(
             F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"), F.col("weight").cast("double").alias("own")
         ).groupBy("source").agg(F.max("own").alias("own"))
         target = target.join(own, "source", "left").withColumn("weight", F.when(F.col("own") > 0, F.col("own")).otherwise(F.col("weight")))
-    # at most ``slots`` rows, as checked above: small enough to broadcast at any size of the input
+    # ``slots`` rows, whatever the number of documents
     schedule = F.broadcast(stage(spark, round_of_slots(target.select("source", "weight"), slots), "source_mix"))
     part = F.pmod(F.col("h"), F.ceil(F.col("n") / PART_ROWS)).alias("part")
     parted = rows.join(F.broadcast(counts), "source").select("doc", "source", "h", part)
@@ -124,4 +127,5 @@ def in_mixed_order(mixed: DataFrame) -> DataFrame:
 def mixed_documents(spark, folder: str) -> DataFrame:
     """The place in the mix of every document of ``<folder>/documents.parquet``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return mix_sources(docs).select("doc_id", "source", "mix_slot", "mix_place")
+    # the order depends on the text's hash alone, so the text itself need not be moved
+    return mix_sources(docs.select("doc_id", "source", F.xxhash64("text").alias("text"))).select("doc_id", "source", "mix_slot", "mix_place")

@@ -243,3 +243,18 @@ def test_one_page_keeps_a_repeated_line_and_blank_lines_stay(spark):
     assert all("shared" not in t and t.count("\n") == 3 for t in every)
     once = [r.text for r in site_lines.drop_boilerplate(rows, keep_first=True).collect()]
     assert sum("shared" in t for t in once) == 1 and set(once) - set(texts) == {t for t in once if "shared" not in t}
+
+
+def test_many_sources_and_uneven_weights_are_mixed(spark):
+    # made-up sources: more than a thousand, and one that outweighs nineteen others
+    many = spark.range(2500).selectExpr("id as doc_id", "string(id % 1200) as source", "string(id) as text")
+    assert source_mix.mix_sources(many).select("mix_slot", "mix_place").distinct().count() == 2500
+    assert source_mix.mix_sources(many.limit(0)).collect() == []
+    weights = {f"s{i}": 60.0 if i == 0 else 1.0 + i / 7 for i in range(20)}
+    table = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    order = [r.source for r in source_mix.round_of_slots(table, 8000).orderBy("slot").collect()]
+    share, held = {s: w / sum(weights.values()) for s, w in weights.items()}, dict.fromkeys(weights, 0)
+    for t, source in enumerate(order, 1):
+        held[source] += 1
+        # less than one block from the schedule, and the rounding of the weights over one round
+        assert all(abs(held[s] - share[s] * t) < 1 + 20 * share[s] * t / 8000 + t / 8000 + 1e-9 for s in weights)
