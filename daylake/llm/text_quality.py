@@ -53,9 +53,10 @@ def trusted_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     ``trusted`` lists ids of trusted documents. Both counts cover every document they stand for.
     Without trusted texts all ratios are 0.
     """
+    # a merge join at every size: the ids grow with the documents, so no task may need them all
     ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = texts.join(ids.withColumn("trusted", F.lit(True)), "id", "left")
+    marked = texts.join(ids.withColumn("trusted", F.lit(True)).hint("merge"), "id", "left")
     counted = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
         _gram_counts, "bucket long, raw long, trusted long"
     )
