@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.llm.units import slices, worker_cache
+from daylake.llm.units import slices, small_batches, worker_cache
 from daylake.session import stage
 
 MARK = "▁"
@@ -254,6 +254,7 @@ def with_pieces(docs: DataFrame, model: str, text_col: str = "text", ids_col: st
     a piece's longest length, are segmented in chunks.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     kept = docs.drop(ids_col)
     schema = kept.withColumn(ids_col, F.lit(None).cast("array<int>")).schema
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.llm.units import slices
+from daylake.llm.units import slices, small_batches
 from daylake.llm.words import mix, split_words, word_codes
 
 STEMS = (4, 5)
@@ -177,6 +177,7 @@ def with_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
 
     A null or empty text has the score of a text without any known term.
     """
+    small_batches(docs.sparkSession)
     kept = docs.drop(score_col)
     schema = kept.withColumn(score_col, F.lit(0.0)).schema
 

@@ -20,7 +20,9 @@ WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 RUN_OF_SPACES = WHITE + " (" + WHITE + "|$)"
 # pieces with leading spaces need every space alone, and no literal piece mark
 NOT_SINGLE_SPACED = "^ |" + WHITE + " | " + WHITE + "| $|▁"
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
+# rows sent to a Python worker at once
+ROWS_AT_ONCE = 1000
 CACHED_UNITS, CACHED_LENGTH = 600_000, 48
 
 
@@ -30,6 +32,11 @@ def worker_cache(name: str) -> dict:
     return store.__dict__.setdefault(name, {})
 
 
+def small_batches(spark) -> None:
+    """Send texts to Python workers in small batches; several long ones at once would fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of text, or one row with a longer text."""
     for batch in batches:
@@ -41,6 +48,8 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.Reco
             stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # the worker lives on; what this task no longer needs goes back to the system
+    pa.default_memory_pool().release_unused()
 
 
 def units(texts: pa.Array, whole: str, keep_space: bool = True) -> tuple[list[str], np.ndarray, np.ndarray]:
