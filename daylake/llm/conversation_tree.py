@@ -154,18 +154,26 @@ def rebuilt_prefixes(conversations: DataFrame, base: Column, taken: Column) -> D
 
 def _hash_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One digest per node from its ranges of ids, which arrive in order."""
-    node, digest = None, None
-    row = lambda: pa.record_batch({**{c: pa.array([v], pa.int64()) for c, v in zip(NODE, node)}, "ends_sha256": pa.array([digest.hexdigest()])})
+    node, digest, done = None, None, []
+
+    def rows() -> pa.RecordBatch:
+        *keys, digests = zip(*done)
+        return pa.record_batch({**{c: pa.array(v, pa.int64()) for c, v in zip(NODE, keys)}, "ends_sha256": pa.array(digests)})
+
     for batch in batches:
         for *key, ids in zip(*(batch[c].to_pylist() for c in [*NODE, "ids"])):
             if key == node:
                 digest.update(b"," + ids.encode())
                 continue
             if node:
-                yield row()
+                done.append((*node, digest.hexdigest()))
             node, digest = key, hashlib.sha256(ids.encode())
+        if done:
+            yield rows()
+            done.clear()
     if node:
-        yield row()
+        done.append((*node, digest.hexdigest()))
+        yield rows()
 
 
 def _ends(prefixes: DataFrame) -> DataFrame:
