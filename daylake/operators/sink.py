@@ -63,8 +63,3 @@ def replace_partitions(
         .parquet(path)
     )
     return int(seen.get.get("rows", 0) or 0)
-
-
-def partition_values(df: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null values of a partition key, ascending."""
-    return df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key)

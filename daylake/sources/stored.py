@@ -13,6 +13,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system named; without one it means the cluster's default, not a local disk."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored partitioned table with its declared schema; empty when nothing was written."""
     if not path_exists(spark, path):
