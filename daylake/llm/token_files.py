@@ -22,14 +22,18 @@ from pyspark.sql.window import Window
 
 from daylake.llm.units import RUN_OF_SPACES, gathered, json_ids, json_tokenizer, looked_up, slices, units, worker_cache
 from daylake.session import run_dir, stage
+from daylake.sources.stored import qualified
 
 ROWS_PER_BATCH = 256
 
 
 def _place(uri: str):
+    """The file system of a URI as Spark writes it, and the path there."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri[len("file:") :].lstrip("/")
+    return fs.FileSystem.from_uri("s3:" + uri[4:] if uri.startswith(("s3a:", "s3n:")) else uri)
 
 
 class _SequenceFile:
@@ -94,6 +98,7 @@ def write_token_files(
     empty table gives an empty list.
     """
     spark = docs.sparkSession
+    folder = qualified(spark, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, shard = None, TaskContext.get().partitionId()

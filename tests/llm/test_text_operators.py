@@ -258,3 +258,9 @@ def test_many_sources_and_uneven_weights_are_mixed(spark):
         held[source] += 1
         # less than one block from the schedule, and the rounding of the weights over one round
         assert all(abs(held[s] - share[s] * t) < 1 + 20 * share[s] * t / 8000 + t / 8000 + 1e-9 for s in weights)
+
+
+def test_token_files_lie_in_the_file_system_that_spark_uses(spark, docs, scratch):
+    files = token_files.write_token_files(docs, f"{scratch}/ids", TOKENIZER, end_id=2, length=8)
+    assert all(r.uri.startswith(f"file:{scratch}/ids/") for r in files.collect())
+    assert token_files.stored_documents(files).count() == len(ROWS)
