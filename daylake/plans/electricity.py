@@ -47,6 +47,7 @@ def load_electricity_silver(
     classes: Sequence[str] = ELECTRICAL_CLASSES,
     skip_corrupt: bool = False,
     strict: bool = False,
+    footer_index: str | None = None,
 ) -> SilverLoad:
     """Read bronze across value layouts and replace the silver days of the period.
 
@@ -54,11 +55,12 @@ def load_electricity_silver(
     before ``today``. Unreadable bronze files fail the job unless ``skip_corrupt`` is set.
     With ``strict`` a non-numeric text value fails the job instead of becoming null. The data
     is scanned once: rows written are counted during the write, and a period without rows
-    writes no partition.
+    writes no partition. A regular load over a large store can name a folder as ``footer_index``,
+    so that each run opens the footers of new files only.
     """
     use_utc(spark)
     s, e = resolve_period(start, end, today)
-    bronze = read_drifted(spark, bronze_roots, SILVER_SCHEMA, skip_corrupt=skip_corrupt, strict=strict, days=(s, e))
+    bronze = read_drifted(spark, bronze_roots, SILVER_SCHEMA, skip_corrupt=skip_corrupt, strict=strict, days=(s, e), index=footer_index)
     silver = electricity_silver(bronze.frame, s, e, classes)
     rows = replace_partitions(silver, silver_path, "date")
     return SilverLoad(s, e, rows, bronze.skipped)
