@@ -16,45 +16,75 @@ from daylake.session import stage
 
 # rows that one window task numbers for one source
 PART_ROWS = 10_000
+# keeps whole numbers whole in floating-point products and quotients
+EPSILON = 1e-9
 
 
-def _whole_shares(weights: DataFrame, slots: int) -> DataFrame:
-    """(source, share): ``slots`` dealt out by weight, one at least to every source."""
+def _shares(weights: DataFrame, slots: int) -> DataFrame:
+    """``weights`` with the ``share`` of each source, all adding up to 1; two slots in ``slots`` at least.
+
+    Where a weight is below that, the others share what is left in their own proportions.
+    """
     everything = Window.partitionBy()
-    exact = (slots - F.count("*").over(everything)) * F.col("weight") / F.sum("weight").over(everything)
-    parts = weights.select("source", exact.alias("exact"), F.floor(exact).alias("whole"))
-    left = slots - F.count("*").over(everything) - F.sum("whole").over(everything)
-    place = F.row_number().over(Window.orderBy((F.col("whole") - F.col("exact")), "source"))
-    return parts.select("source", (1 + F.col("whole") + F.when(place <= left, 1).otherwise(0)).cast("long").alias("share"))
+    exact = weights.withColumn("exact", F.col("weight") / F.sum("weight").over(everything))
+    least = F.lit(2 / slots)
+    small = F.col("exact") < least
+    left = 1 - least * F.count_if(small).over(everything)
+    rest = F.sum(F.when(~small, F.col("exact"))).over(everything)
+    return exact.withColumn("share", F.when(small, least).otherwise(F.col("exact") * left / rest)).drop("exact")
 
 
-def round_of_slots(weights: DataFrame, slots: int) -> DataFrame:
-    """(source, share, turn, slot): the schedule of one round, which then repeats.
+def _rounds(sources: DataFrame, slots: int) -> DataFrame:
+    """(start, a, n): per round its first slot, the sources with blocks in it, and the number of these blocks.
 
-    ``weights`` has one row for each source (source, weight above 0), ``slots`` of them at most.
+    At the start of a round each source has had its exact number of blocks, rounded: up for those
+    with the largest remainders, so that the numbers add up to the slots that went by.
     """
-    shares = _whole_shares(weights, slots).agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("s"))
-    scheduled = shares.select(
-        "s",
-        F.expr(f"""
+    last = F.max(F.ceil((F.col("blocks") + 1) / (F.col("share") * slots))).over(Window.partitionBy())
+    edges = sources.withColumn("last", last).withColumn("edge", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    exact, whole = F.col("edge") * slots * F.col("share"), F.col("whole")
+    edges = edges.withColumn("whole", F.floor(exact + EPSILON)).withColumn("rest", exact - whole)
+    at = Window.partitionBy("edge")
+    up = F.row_number().over(at.orderBy(F.desc("rest"), "source")) <= F.col("edge") * slots - F.sum("whole").over(at)
+    # on its own, since the windows must not see the rows that explode adds
+    edges = edges.withColumn("had", F.least(whole + up.cast("int"), "blocks"))
+    sides = edges.select("source", "share", "had", F.explode(F.array(F.col("edge") - 1, "edge")).alias("round"))
+    spans = sides.groupBy("round", "source", "share").agg(F.min("had").alias("had"), F.max("had").alias("due"))
+    return spans.where("had < due").groupBy((F.col("round") * slots).alias("start")).agg(
+        F.sort_array(F.collect_list(F.struct("source", "share", "had", "due"))).alias("a"), F.sum(F.col("due") - F.col("had")).alias("n")
+    )
+
+
+def schedule_blocks(sources: DataFrame, slots: int) -> DataFrame:
+    """(source, b, slot): when each block of each source goes.
+
+    ``sources`` has one row for each (source, share, blocks). Time is cut into rounds of ``slots``
+    slots, which are scheduled side by side: what every source has had at the start of a round
+    follows from its share alone, so no error is carried along. Within a round, of the blocks whose
+    release time has come, the one with the earliest deadline goes next. Sources that have run out
+    leave their slots empty.
+    """
+    picked = _rounds(sources, slots).select("start", "n", "a", F.expr(f"""
         aggregate(
-            sequence(0, {slots - 1}),
-            named_struct('done', transform(s, x -> 0L), 'turns', cast(array() as array<int>)),
-            (now, t) -> transform(
+            sequence(0L, n - 1),
+            named_struct('had', transform(a, x -> x.had), 'picks', cast(array() as array<bigint>)),
+            (now, k) -> transform(
                 array(array_min(filter(
-                    transform(s, (x, i) -> if(
-                        now.done[i] < x.share and now.done[i] * {slots} div x.share <= t,
-                        named_struct('deadline', ((now.done[i] + 1) * {slots} + x.share - 1) div x.share, 'i', i),
+                    transform(a, (x, i) -> if(
+                        now.had[i] < x.due,
+                        named_struct(
+                            'wait', greatest(floor(now.had[i] / x.share + {EPSILON}) - start - k * {slots} div n, 0L),
+                            'deadline', least(ceil((now.had[i] + 1) / x.share - {EPSILON}), start + {slots}),
+                            'i', i),
                         null)),
                     x -> x is not null)).i),
                 next -> named_struct(
-                    'done', transform(now.done, (n, i) -> if(i = next, n + 1L, n)),
-                    'turns', concat(now.turns, array(next))))[0],
-            now -> now.turns)""").alias("turns"),
-    )
-    placed = scheduled.select("s", F.posexplode("turns").alias("slot", "i")).select(F.expr("s[i]").alias("x"), "slot")
-    turn = F.row_number().over(Window.partitionBy("x.source").orderBy("slot")) - 1
-    return placed.select("x.source", "x.share", turn.cast("long").alias("turn"), F.col("slot").cast("long").alias("slot"))
+                    'had', transform(now.had, (b, i) -> if(i = next, b + 1, b)),
+                    'picks', concat(now.picks, array(now.had[next] * size(a) + next))))[0],
+            now -> now.picks)""").alias("picks"))
+    # a pick is one number, block * sources + source, which is cheap to copy
+    placed = picked.select("start", "n", "a", F.posexplode("picks").alias("k", "pick"))
+    return placed.selectExpr("a[int(pick % size(a))].source AS source", "pick div size(a) AS b", f"start + k * {slots}L div n AS slot")
 
 
 def mix_sources(
@@ -62,7 +92,7 @@ def mix_sources(
     weights: DataFrame | None = None,
     power: float = 0.5,
     block: int = 16,
-    slots: int = 8000,
+    slots: int = 2000,
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
@@ -71,10 +101,11 @@ def mix_sources(
 
     ``weights`` (source, weight) gives target weights; without it, or for a source it lacks or
     gives no positive weight, the weight is the source's number of documents to the power
-    ``power``. They are rounded to whole blocks of ``block`` documents in a round of ``slots``
-    blocks, one at least for every source (with more sources than slots, of four blocks per source); the rounding
-    is the same in every round. An empty table stays empty. Every row gets exactly one place: when a source has no more blocks, its slots stay
-    empty and the others go on in their proportions. A null source is a source of its own.
+    ``power``. At every slot, a source is less than one block of ``block`` documents away from its
+    exact weight, however long the mix. Only weights below two blocks in ``slots`` are raised to that
+    (``slots`` is four times the number of sources at least). An empty table stays empty. Every row
+    gets exactly one place: when a source has no more blocks, its slots stay empty and the others go
+    on in their proportions. A null source is a source of its own.
     Within a source, rows are spread by a hash of id and text; equal rows are interchangeable.
     Own columns named ``mix_slot`` or ``mix_place`` are replaced.
     """
@@ -91,32 +122,32 @@ def mix_sources(
     if not sources:
         zero = F.lit(0).cast("long")
         return docs.select(*[F.col(f"`{c}`") for c in columns], zero.alias("mix_slot"), zero.alias("mix_place"))
-    slots = slots if sources <= slots else 4 * sources
+    slots = max(slots, 4 * sources)
     target = counts.withColumn("weight", F.pow("n", F.lit(power)))
     if weights is not None:
         own = weights.select(
             F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"), F.col("weight").cast("double").alias("own")
         ).groupBy("source").agg(F.max("own").alias("own"))
         target = target.join(own, "source", "left").withColumn("weight", F.when(F.col("own") > 0, F.col("own")).otherwise(F.col("weight")))
-    # ``slots`` rows, whatever the number of documents
-    schedule = F.broadcast(stage(spark, round_of_slots(target.select("source", "weight"), slots), "source_mix"))
+    blocks = F.ceil(F.col("n") / block).alias("blocks")
+    shares = _shares(target.select("source", "weight", blocks), slots)
+    schedule = schedule_blocks(shares.select("source", "share", "blocks"), slots)
     part = F.pmod(F.col("h"), F.ceil(F.col("n") / PART_ROWS)).alias("part")
     parted = rows.join(F.broadcast(counts), "source").select("doc", "source", "h", part)
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = parted.groupBy("source", "part").agg(F.count("*").alias("rows"))
-    offsets = stage(spark, sizes.select("source", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before")), "source_mix")
+    offsets = sizes.withColumn("before", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    first, last = F.floor(F.col("before") / block), F.floor((F.col("before") + F.col("rows") - 1) / block)
+    # the slots of the blocks in each part, so that the rows themselves need no further shuffle
+    own_blocks = offsets.select("source", "part", "before", F.explode(F.sequence(first, last)).alias("b"))
+    slotted = own_blocks.join(schedule, ["source", "b"]).groupBy("source", "part", "before").agg(
+        F.sort_array(F.collect_list(F.struct("b", "slot")))["slot"].alias("slots")
+    )
     within = F.row_number().over(Window.partitionBy("source", "part").orderBy("h")) - 1
-    numbered = parted.withColumn("within", within).join(offsets, ["source", "part"])
+    numbered = parted.withColumn("within", within).join(stage(spark, slotted, "source_mix"), ["source", "part"])
     at = F.col("before") + F.col("within")
-    shares = schedule.where("turn = 0").select("source", "share")
-    dealt = numbered.join(F.broadcast(shares), "source").select(
-        "doc", "source", "share", F.floor(at / block).alias("b"), (at % block).alias("mix_place")
-    )
-    dealt = dealt.withColumn("turn", F.col("b") % F.col("share")).withColumn("round", F.floor(F.col("b") / F.col("share")))
-    placed = dealt.join(schedule.select("source", "turn", "slot"), ["source", "turn"])
-    return placed.select(
-        *[F.col("doc")[c].alias(c) for c in columns], (F.col("round") * slots + F.col("slot")).alias("mix_slot"), "mix_place"
-    )
+    slot = F.get("slots", (F.floor(at / block) - first).cast("int"))
+    return numbered.select(*[F.col("doc")[c].alias(c) for c in columns], slot.alias("mix_slot"), (at % block).cast("long").alias("mix_place"))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

@@ -250,14 +250,14 @@ def test_many_sources_and_uneven_weights_are_mixed(spark):
     many = spark.range(2500).selectExpr("id as doc_id", "string(id % 1200) as source", "string(id) as text")
     assert source_mix.mix_sources(many).select("mix_slot", "mix_place").distinct().count() == 2500
     assert source_mix.mix_sources(many.limit(0)).collect() == []
-    weights = {f"s{i}": 60.0 if i == 0 else 1.0 + i / 7 for i in range(20)}
-    table = spark.createDataFrame(list(weights.items()), "source string, weight double")
-    order = [r.source for r in source_mix.round_of_slots(table, 8000).orderBy("slot").collect()]
-    share, held = {s: w / sum(weights.values()) for s, w in weights.items()}, dict.fromkeys(weights, 0)
-    for t, source in enumerate(order, 1):
-        held[source] += 1
-        # less than one block from the schedule, and the rounding of the weights over one round
-        assert all(abs(held[s] - share[s] * t) < 1 + 20 * share[s] * t / 8000 + t / 8000 + 1e-9 for s in weights)
+    # the first 20,000 slots, over many rounds, when no source runs out
+    weights = {f"s{i:02}": 60.0 if i == 0 else 1.0 + i / 7 for i in range(20)}
+    share = {s: w / sum(weights.values()) for s, w in weights.items()}
+    sources = spark.createDataFrame([(s, w, int(w * 20_200) + 9) for s, w in share.items()], "source string, share double, blocks long")
+    order = [r.source for r in source_mix.schedule_blocks(sources, 1000).orderBy("slot").limit(20_000).collect()]
+    for source, w in share.items():
+        done = np.cumsum([s == source for s in order])
+        assert np.abs(done - np.arange(1, 20_001) * w).max() < 1
 
 
 def test_token_files_lie_in_the_file_system_that_spark_uses(spark, docs, scratch):
