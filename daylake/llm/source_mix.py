@@ -101,8 +101,8 @@ def mix_sources(
 
     ``weights`` (source, weight) gives target weights; without it, or for a source it lacks or
     gives no positive weight, the weight is the source's number of documents to the power
-    ``power``. At every slot, a source is less than one block of ``block`` documents away from its
-    exact weight, however long the mix. Only weights below two blocks in ``slots`` are raised to that
+    ``power``. A source stays about one block of ``block`` documents from its exact weight at
+    most, however long the mix. Only weights below two blocks in ``slots`` are raised to that
     (``slots`` is four times the number of sources at least). An empty table stays empty. Every row
     gets exactly one place: when a source has no more blocks, its slots stay empty and the others go
     on in their proportions. A null source is a source of its own.
