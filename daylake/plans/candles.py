@@ -117,12 +117,12 @@ def failed_responses(batch: DataFrame) -> DataFrame:
 
 def write_bronze(batch: DataFrame, path: str) -> int:
     """Replace the (pair, day) partitions of candle bronze that a parsed batch has records for."""
-    return replace_partitions(batch_candles(batch).select(*BRONZE_SCHEMA.fieldNames()), path, ["pair", "fecha"], many_small=True)
+    return replace_partitions(batch_candles(batch).select(*BRONZE_SCHEMA.fieldNames()), path, ["pair", "fecha"])
 
 
 def write_silver(batch: DataFrame, path: str) -> int:
     """Replace the silver (pair, day) partitions that a parsed batch has records for."""
-    return replace_partitions(silver_candles(batch), path, ["pair", "fecha"], many_small=True)
+    return replace_partitions(silver_candles(batch), path, ["pair", "fecha"])
 
 
 def load_candle_bronze(landed: DataFrame, bronze_path: str, strict: bool = False) -> CandleLoad:
@@ -165,7 +165,7 @@ def candle_load(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "candle_load")
     history = read_table(spark, root, "candle_history").select(*BRONZE_SCHEMA.fieldNames())
-    replace_partitions(history, f"{base}/bronze", ["pair", "fecha"], many_small=True)
+    replace_partitions(history, f"{base}/bronze", ["pair", "fecha"])
     return load_candles(read_table(spark, root, "price_responses"), f"{base}/bronze", f"{base}/silver", f"{base}/failures")
 
 
@@ -174,7 +174,7 @@ def candle_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     store = run_dir(spark, "candle_bronze")
     history = read_table(spark, root, "candle_history").select(*BRONZE_SCHEMA.fieldNames())
-    replace_partitions(history, store, ["pair", "fecha"], many_small=True)
+    replace_partitions(history, store, ["pair", "fecha"])
     load_candle_bronze(read_table(spark, root, "price_responses"), store)
     return read_stored(spark, store, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
 

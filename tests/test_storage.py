@@ -141,3 +141,15 @@ def test_a_week_opens_only_its_own_files_whatever_their_names(spark, scratch):
     assert done.rows == 2 and not done.skipped_files
     report = file_report(spark, read_drifted(spark, f"{scratch}/b", SILVER_SCHEMA, skip_corrupt=True)).collect()
     assert sorted((r.status, r.rows) for r in report) == [("read", 1), ("read", 1), ("skipped", 0)]
+
+
+def test_pairs_of_a_day_share_folders_and_are_replaced_one_by_one(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = lambda pairs, v: spark.createDataFrame([(f"P{p}", date(2024, 1, d), v) for p in pairs for d in (1, 2)], "pair string, fecha date, v string")
+    assert replace_partitions(rows(range(40), "old"), path, ["pair", "fecha"]) == 80
+    assert sum(len(folders) == 0 for _, folders, _ in os.walk(path)) <= 8
+    for _ in range(2):
+        assert replace_partitions(rows([7], "new").where("fecha = '2024-01-02'"), path, ["pair", "fecha"]) == 1
+    held = spark.read.parquet(path).collect()
+    assert len(held) == 80 and [(r.pair, str(r.fecha)) for r in held if r.v == "new"] == [("P7", "2024-01-02")]
+    assert replace_partitions(rows([7], "x").limit(0), path, ["pair", "fecha"]) == 0
