@@ -33,6 +33,14 @@ def test_near_duplicates(docs):
     assert similar_documents.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_long_texts_are_fingerprinted_a_few_at_a_time():
+    import pyarrow as pa
+
+    texts = pa.record_batch({"id": [1, 2, 3, 4], "text": ["word " * 300_000] * 3 + [None]})
+    parts = list(similar_documents._fingerprints(5)(iter([texts])))
+    assert len(parts) == 3 and [n for p in parts for n in p["n"].to_pylist()] == [1, 1, 1, 0]
+
+
 def test_linked_pairs_connect_like_brute_force():
     rng = np.random.default_rng(1)
     base = [rng.integers(0, 2**60, 60).astype(np.uint64) for _ in range(6)]
