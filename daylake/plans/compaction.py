@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from daylake.operators.merge import stored_partitions, touched_partitions
+from daylake.operators.merge import stored_partitions
+from daylake.operators.sink import touched_partitions
 from daylake.session import run_dir, stage
 from daylake.sources.footers import FILE_BYTES, partition_sizes
 from daylake.sources.stored import read_stored
