@@ -141,14 +141,15 @@ def read_salvaged(spark: SparkSession, root: str, schema: StructType, column: st
 
 
 def damage_report(groups: DataFrame) -> DataFrame:
-    """Per file: ``status`` (read, partly, skipped), rows read, rows lost, row groups lost, and one reason.
+    """Per file: ``status`` (read, partly, lost, skipped), rows read, rows lost, row groups lost, and one reason.
 
+    A file is ``lost`` if its footer is sound but none of its row groups is, and ``skipped`` without a footer.
     Rows lost are null where the footer is gone, since nothing else tells how many there were.
     """
     lost = F.col("reason").isNotNull()
     kept = F.count_if(~lost)
     return groups.groupBy("path").agg(
-        F.when(F.count_if(lost) == 0, "read").when(kept > 0, "partly").otherwise("skipped").alias("status"),
+        F.when(F.count_if(lost) == 0, "read").when(kept > 0, "partly").when(F.max("row_group").isNotNull(), "lost").otherwise("skipped").alias("status"),
         F.coalesce(F.sum(F.when(~lost, F.col("rows"))), F.lit(0)).alias("rows"),
         F.when(F.count_if(lost & F.col("row_group").isNull()) == 0, F.coalesce(F.sum(F.when(lost, F.col("rows"))), F.lit(0))).alias("rows_lost"),
         F.count_if(lost & F.col("row_group").isNotNull()).alias("row_groups_lost"),
