@@ -153,3 +153,15 @@ def test_pairs_of_a_day_share_folders_and_are_replaced_one_by_one(spark, scratch
     held = spark.read.parquet(path).collect()
     assert len(held) == 80 and [(r.pair, str(r.fecha)) for r in held if r.v == "new"] == [("P7", "2024-01-02")]
     assert replace_partitions(rows([7], "x").limit(0), path, ["pair", "fecha"]) == 0
+
+
+def test_days_of_a_long_history_share_folders(spark, scratch):
+    path = os.path.join(scratch, "t")
+    day = "date_add(date'2023-01-01', cast(id % 400 as int)) fecha"
+    rows = lambda v: spark.range(1200).selectExpr("concat('P', id div 400) pair", day, f"'{v}' v")
+    assert replace_partitions(rows("old"), path, ["pair", "fecha"]) == 1200
+    assert sum(len(folders) == 0 for _, folders, _ in os.walk(path)) <= 14 * 4
+    assert replace_partitions(rows("new").where("pair = 'P1' AND fecha = '2023-03-31'"), path, ["pair", "fecha"]) == 1
+    held = spark.read.parquet(path).select("pair", "fecha", "v")
+    expected = rows("old").selectExpr("pair", "fecha", "if(pair = 'P1' AND fecha = '2023-03-31', 'new', v) v")
+    assert sorted(held.collect()) == sorted(expected.collect())
